@@ -18,19 +18,13 @@ from pyspark.sql import functions as F
 from geopanel.sources.feeds import KEY_COLUMNS, WideFeed
 
 
-def _day_array(feed: WideFeed) -> Column:
-    if not feed.headers.columns:
-        return F.array().cast("array<string>")
-    return F.array(*[F.col(f"`{c}`") for c in feed.headers.columns])
-
-
 def collapse_rows(feed: WideFeed) -> DataFrame:
     """One row per location: ``n_rows``, ``cells`` and ``agree``.
 
     ``cells`` holds the day texts in date order; ``agree`` is false when
     the location has rows that differ anywhere, NULL cells included.
     """
-    return (feed.df.select(*KEY_COLUMNS, _day_array(feed).alias("cells"))
+    return (feed.text_rows()
             .groupBy(*KEY_COLUMNS)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.min("cells").alias("lo"),
@@ -46,12 +40,10 @@ def conflicting_locations(feed: WideFeed) -> DataFrame:
 
 def explode_cells(rows: DataFrame, feed: WideFeed, measure: str) -> DataFrame:
     """Long cells ``measure, <location>, date, text`` of non-NULL day cells."""
-    days = F.array(*[F.lit(d) for d in feed.headers.dates]) if feed.headers.dates \
-        else F.array().cast("array<date>")
     return (rows.select(*KEY_COLUMNS, F.posexplode("cells").alias("pos", "text"))
             .where(F.col("text").isNotNull())
             .select(F.lit(measure).alias("measure"), *KEY_COLUMNS,
-                    F.element_at(days, F.col("pos") + 1).alias("date"), "text"))
+                    F.element_at(feed.dates_literal(), F.col("pos") + 1).alias("date"), "text"))
 
 
 def feed_cells(feed: WideFeed, measure: str) -> DataFrame:

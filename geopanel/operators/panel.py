@@ -62,18 +62,17 @@ def panel_origin(cells: DataFrame) -> Column:
 
 
 def recode_labels(df: DataFrame, aliases: DataFrame, col: str = "area",
-                  name_col: str = "area_name", alias_col: str = "alias",
-                  max_broadcast_rows: int = 100_000) -> DataFrame:
+                  name_col: str = "area_name", alias_col: str = "alias") -> DataFrame:
     """Replace exact matches of ``col`` by their alias; others pass through.
 
-    The alias list is de-duplicated on its name column and broadcast only
-    after its row count has been checked; a longer list is joined by
-    shuffle instead.
+    The alias list is de-duplicated on its name column, so the join never
+    multiplies rows.  It is left to the planner's size check whether the
+    list is broadcast: below ``spark.sql.autoBroadcastJoinThreshold`` (as
+    estimated from the files, and re-checked by adaptive execution on the
+    real size) it is, otherwise the join shuffles.
     """
     lookup = (aliases.where(F.col(name_col).isNotNull())
               .groupBy(name_col).agg(F.min(alias_col).alias("_alias")))
-    if lookup.count() <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, df[col] == lookup[name_col], "left")
     return joined.withColumn(col, F.coalesce(F.col("_alias"), df[col])).drop(name_col, "_alias")
 

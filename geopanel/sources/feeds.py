@@ -4,7 +4,8 @@ Every column of a feed is read as a string and cast only after the
 reshape.  Inferring types file by file breaks on empty day columns, and
 reading several files with differing headers in one scan aligns them by
 position, silently shifting dates; so each path is read on its own, by
-its own header, and the pieces are combined by column name.
+its own header, and its day cells are placed by date into one array per
+row that is shared by all paths.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from geopanel.functions.dates import DateHeaders, classify_headers
+from geopanel.functions.dates import DateHeaders, classify_headers, parse_date_header
 
 # Location key columns under their stored names, with the spellings used
 # by the published CSV files.
@@ -28,56 +30,94 @@ KEY_SPELLINGS = {
 KEY_COLUMNS = tuple(KEY_SPELLINGS)
 
 
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass
-class WideFeed:
-    """A feed as text: key columns plus one string column per header."""
+class FeedPart:
+    """One path of a feed: its scan and where its columns are."""
 
     df: DataFrame
+    keys: dict[str, str]
+    day_columns: dict = field(default_factory=dict)
+    bad: list[str] = field(default_factory=list)
+
+
+@dataclass
+class WideFeed:
+    """A feed read from one or more paths, with the union of their day headers."""
+
+    parts: list[FeedPart]
     headers: DateHeaders
-    sources: list[str] = field(default_factory=list)
 
+    def text_rows(self) -> DataFrame:
+        """``<location keys>, cells``: all columns as text, cells in date order.
+
+        The cast to text happens in the projection right above each scan,
+        so the scan still prunes columns; one SQL expression per column
+        keeps plan construction cheap for feeds with hundreds of days.
+        """
+        frames = []
+        for part in self.parts:
+            exprs = []
+            for key in KEY_COLUMNS:
+                src = quote(part.keys[key])
+                text = f"CAST({src} AS STRING)"
+                if key in ("lat", "long") and isinstance(part.df.schema[part.keys[key]].dataType,
+                                                         T.StringType):
+                    # One spelling per coordinate, so "31" and "31.0" match.
+                    text = f"coalesce(CAST(try_cast({src} AS DOUBLE) AS STRING), {src})"
+                exprs.append(f"{text} AS {key}")
+            cells = [f"CAST({quote(part.day_columns[d])} AS STRING)" if d in part.day_columns
+                     else "CAST(NULL AS STRING)" for d in self.headers.dates]
+            exprs.append(f"CAST(array({', '.join(cells)}) AS ARRAY<STRING>) AS cells")
+            frames.append(part.df.selectExpr(*exprs))
+        return reduce(DataFrame.unionByName, frames)
+
+    def dates_literal(self):
+        """The feed's dates as one array literal, aligned with ``cells``."""
+        items = ", ".join(f"DATE'{d.isoformat()}'" for d in self.headers.dates)
+        return F.expr(f"CAST(array({items}) AS ARRAY<DATE>)")
 
-def _read_one(spark: SparkSession, path: str, fmt: str, options: dict) -> DataFrame:
+
+def _read_one(spark: SparkSession, path: str, fmt: str, options: dict) -> FeedPart:
     if fmt == "csv":
         # Without inference every CSV column is a string.
         df = spark.read.options(**options).csv(path, header=True, inferSchema=False)
     else:
         df = spark.read.format(fmt).options(**options).load(path)
-    rename = {}
+    keys = {}
     for target, spellings in KEY_SPELLINGS.items():
         for name in spellings:
             if name in df.columns:
-                rename[name] = target
+                keys[target] = name
                 break
-    missing = [k for k in KEY_COLUMNS if k not in rename.values()]
+    missing = [k for k in KEY_COLUMNS if k not in keys]
     if missing:
         raise ValueError(f"{path}: no location column {missing}")
-    cols = []
-    for c in df.columns:
-        target = rename.get(c, c)
-        text = F.col(f"`{c}`").cast("string")
-        if target in ("lat", "long"):
-            # One canonical spelling per coordinate, so "31" and "31.0" are
-            # the same location; text that is not a number is kept as is.
-            text = F.coalesce(text.try_cast("double").cast("string"), text)
-        cols.append(text.alias(target))
-    return df.select(*cols)
+    others = [c for c in df.columns if c not in keys.values()]
+    own = classify_headers(others)
+    return FeedPart(df=df, keys=keys, day_columns=dict(zip(own.dates, own.columns)), bad=own.bad)
 
 
 def read_wide_feed(spark: SparkSession, paths: str | list[str], fmt: str = "parquet",
                    options: dict | None = None) -> WideFeed:
     """Read one feed from one or more paths, every column as text.
 
-    ``fmt`` is any Spark source (``parquet``, ``csv``, ``orc``...).  CSV
-    files are read with an all-string schema taken from their own header;
-    other formats are cast to text in the scan's projection, which keeps
-    column pruning and filter pushdown intact.
+    ``fmt`` is any Spark source (``parquet``, ``csv``, ``orc``...).  Headers
+    that have the shape of a date but name no real day are rejected and
+    listed in ``headers.bad``; other non-key columns are ignored.
     """
     if isinstance(paths, str):
         paths = [paths]
     opts = {"nullValue": "NA", "escape": '"'} if fmt == "csv" else {}
     opts.update(options or {})
     parts = [_read_one(spark, p, fmt, opts) for p in paths]
-    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    headers = classify_headers([c for c in df.columns if c not in KEY_COLUMNS])
-    return WideFeed(df=df, headers=headers, sources=list(paths))
+    dates = sorted({d for part in parts for d in part.day_columns})
+    bad = [b for part in parts for b in part.bad]
+    headers = DateHeaders(columns=[], dates=dates, bad=bad)
+    return WideFeed(parts=parts, headers=headers)
+
+
+__all__ = ["KEY_COLUMNS", "WideFeed", "read_wide_feed", "parse_date_header", "quote"]
