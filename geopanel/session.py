@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so
-    that the files survive the loss of any executor.
+    that the files survive the loss of any executor.  Only a local-mode
+    session without the setting gets a fresh local folder (there the local
+    disk is all the storage there is); a cluster session must name one.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="geopanel-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     return value.rstrip("/")
