@@ -77,11 +77,20 @@ def recode_labels(df: DataFrame, aliases: DataFrame, col: str = "area",
     return joined.withColumn(col, F.coalesce(F.col("_alias"), df[col])).drop(name_col, "_alias")
 
 
-def assemble_panel(cells: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Typed long cells (``measure, <location>, date, value``) to the panel."""
+def assemble_panel(cells: DataFrame, aliases: DataFrame | None = None,
+                   origin: Column | None = None, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Typed long cells (``measure, <location>, date, value``) to the panel.
+
+    ``origin`` fixes the date of day 0 (default: the earliest confirmed
+    date of ``cells``); ``extra`` adds columns computed from the original
+    location keys, such as a storage bucket.
+    """
     aligned = align_measures(cells)
     with_rates = daily_rates(aligned)
-    with_day = day_index(with_rates, panel_origin(cells))
+    with_day = day_index(with_rates, origin if origin is not None else panel_origin(cells))
+    extra = extra or {}
+    if extra:
+        with_day = with_day.withColumns(extra)
     out = with_day.withColumnRenamed("country_region", "area")
     if aliases is not None:
         out = recode_labels(out, aliases)
@@ -89,4 +98,4 @@ def assemble_panel(cells: DataFrame, aliases: DataFrame | None = None) -> DataFr
         F.col("province_state").alias("sub_area"), "area",
         F.col("lat").try_cast("double").alias("lat"),
         F.col("long").try_cast("double").alias("long"),
-        "date", *MEASURES, "day", *RATES)
+        "date", *MEASURES, "day", *RATES, *extra)
