@@ -46,7 +46,8 @@ FEED_CELLS_SQL = ",".join([
 ])
 
 
-def _panel(count: str, alias: bool, name: str) -> str:
+def _panel(count: str, alias: bool, name: str, conf: str = "conf_cells",
+           dead: str = "dead_cells", recv: str = "recv_cells") -> str:
     val = (lambda x: f"CAST(trunc({x}) AS BIGINT)") if count == "integer" else (lambda x: x)
     area = "coalesce(al.alias, j.country_region)" if alias else "j.country_region"
     alias_join = ("LEFT JOIN (SELECT area_name, min(alias) AS alias FROM area_aliases GROUP BY area_name) al "
@@ -57,9 +58,9 @@ def _panel(count: str, alias: bool, name: str) -> str:
 {name}_joined AS (
   SELECT c.province_state, c.country_region, c.lat, c.long, c.date,
          {val('c.v')} AS n_cases, {val('d.v')} AS n_deaths, {val('r.v')} AS n_recovered
-  FROM conf_cells c
-  LEFT JOIN dead_cells d ON {_SAME_CELL.format(a='c', b='d')}
-  LEFT JOIN recv_cells r ON {_SAME_CELL.format(a='c', b='r')}
+  FROM {conf} c
+  LEFT JOIN {dead} d ON {_SAME_CELL.format(a='c', b='d')}
+  LEFT JOIN {recv} r ON {_SAME_CELL.format(a='c', b='r')}
 ),
 {name} AS (
   SELECT j.province_state AS sub_area, {area} AS area, j.lat, j.long, j.date,
