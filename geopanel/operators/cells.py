@@ -52,8 +52,15 @@ def feed_cells(feed: WideFeed, measure: str) -> DataFrame:
 
 
 def count_value(text: Column) -> Column:
-    """Text to a whole count, truncating any fraction toward zero."""
-    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+    """Text to a whole count, truncating any fraction toward zero.
+
+    Whole-number text is cast exactly; other text (fractions, exponents)
+    goes through double.  Choosing the path first avoids a failing cast
+    per cell, which costs far more than the cast itself.
+    """
+    t = F.trim(text)
+    fractional = t.contains(".") | t.contains("e") | t.contains("E")
+    return F.when(fractional, t.try_cast("double").try_cast("bigint")).otherwise(t.try_cast("bigint"))
 
 
 def decimal_value(text: Column) -> Column:

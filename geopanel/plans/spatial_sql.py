@@ -84,7 +84,9 @@ fit_raw AS (SELECT {sel}regr_slope(ln(d), day) AS m0, regr_intercept(ln(d), day)
                    min(date) AS fd, min(day) AS fday, max(date) AS ld, max(day) AS lday
             FROM fit_rows {group}),
 fit AS (SELECT *, CASE WHEN nx >= 2 THEN m0 END AS m, CASE WHEN nx >= 2 THEN c0 END AS c FROM fit_raw),
-cross_ AS (SELECT *, CASE WHEN m > 0 THEN CAST(floor(-c / m) AS INT) END AS crossing_day FROM fit),
+cross_ AS (SELECT *, CASE WHEN m > 0 AND date_diff('day', DATE '1970-01-01', fd) + (floor(-c / m) - fday)
+                               BETWEEN -719162 AND 2932896
+                          THEN CAST(floor(-c / m) AS INT) END AS crossing_day FROM fit),
 crossed AS (SELECT *, fd + CAST(crossing_day - fday AS INT) AS crossing_date FROM cross_)
 """
 
@@ -97,7 +99,7 @@ SELECT m, c, crossing_day, crossing_date, strftime(crossing_date, '%b %d %Y') AS
 """
 DISPERSION_FIT_BY_AREA_SQL = BASE.rstrip() + centroid_cte("cen_all", "standard", "area, date, day") + """,
 areas AS (SELECT DISTINCT area FROM cen_all),
-cen AS (SELECT * FROM cen_all)""" + _fit("area").replace(",\nfit_rows", ",\nfit_rows", 1) + """
+cen AS (SELECT * FROM cen_all)""" + _fit("area") + """
 SELECT a.area, m, c, crossing_day, crossing_date, coalesce(n_points, 0) AS n_points
 FROM areas a LEFT JOIN crossed f ON a.area = f.area
 """
