@@ -75,3 +75,28 @@ def test_write_replaces_and_upsert_is_idempotent(spark, tmp_path):
         upsert_table(spark, upd, path, ["k", "k2"], ["p"])
         got = sorted((r.k, r.k2, r.v, r.p) for r in spark.read.parquet(path).collect())
         assert got == [("a", None, 10, 1), ("b", "x", 2, 1), ("c", None, 3, 2)]
+
+
+def test_merge_revisions_twice_gives_same_table(spark, data_dir, tmp_path):
+    from geopanel.plans.revisions import apply_count_revisions, merge_revisions_into
+    folder = f"{data_dir}/sf0.001"
+    path = str(tmp_path / "revised")
+    merge_revisions_into(spark, folder, path)
+    first = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    merge_revisions_into(spark, folder, path)
+    second = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    assert first == second
+    want = apply_count_revisions(spark, folder)
+    got = spark.read.parquet(path).select(*want.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_panel_job_writes_date_partitions(spark, data_dir, tmp_path):
+    from geopanel.jobs import main
+    out = str(tmp_path / "panel")
+    for _ in range(2):
+        main(["build-panel", "--tables", f"{data_dir}/sf0.001", "--out", out, "--files-per-date", "2"])
+    from geopanel.plans.panel import build_panel
+    stored = spark.read.parquet(out)
+    assert stored.count() == build_panel(spark, f"{data_dir}/sf0.001").count()
+    assert "date" in stored.columns
