@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio
 from geopanel.operators.markers import clip_to_limits, marker_size
 from geopanel.operators.ranking import top_k
-from geopanel.operators.rollup import keep_active_groups, latest_per_group
+from geopanel.operators.rollup import keep_active_groups, latest_per_group, sum_measures
 from geopanel.operators.series import interpolate_series
 from geopanel.plans.panel import build_panel
 from geopanel.plans.rollups import area_daily_totals_of
@@ -81,15 +81,15 @@ def outcome_frames(spark: SparkSession, folder: str, steps_per_day: int = 4, k:
     Each area's series is resampled linearly on a grid of 1/steps_per_day
     days (day numbers count from the earliest panel date), sized 4-20 by
     cases over all frames, and rows outside the plot limits are dropped.
+    The frames number at most k * days * steps_per_day, so their case range
+    is taken with one window over all of them.
     """
-    panel = build_panel(spark, folder)
-    origin = panel.select(F.min("date")).scalar()
-    traj = outcome_trajectories_of(area_daily_totals_of(panel), k).withColumn(
-        "t", F.datediff(F.col("date"), origin))
-    frames = interpolate_series(traj, ["area"], "t", ["n_cases", "percent_recovered", "percent_deaths"],
+    daily = sum_measures(build_panel(spark, folder), ["area", "date", "day"])
+    traj = outcome_trajectories_of(daily, k).join(daily.select("area", "date", "day"), ["area", "date"])
+    frames = interpolate_series(traj, ["area"], "day", ["n_cases", "percent_recovered", "percent_deaths"],
                                 steps_per_day)
-    lo = frames.select(F.min("n_cases")).scalar()
-    hi = frames.select(F.max("n_cases")).scalar()
+    everything = Window.partitionBy()
+    lo, hi = F.min("n_cases").over(everything), F.max("n_cases").over(everything)
     sized = frames.withColumn("size", marker_size(F.col("n_cases"), lo, hi))
     keep = clip_to_limits({"percent_deaths": deaths_limits, "percent_recovered": recovered_limits})
     return sized.where(keep).select("area", "time", "n_cases", "percent_recovered",

@@ -69,8 +69,14 @@ class WideFeed:
                     # One spelling per coordinate, so "31" and "31.0" match.
                     text = f"coalesce(CAST(try_cast({src} AS DOUBLE) AS STRING), {src})"
                 exprs.append(f"{text} AS {key}")
-            cells = [f"CAST({quote(part.day_columns[d])} AS STRING)" if d in part.day_columns
-                     else "CAST(NULL AS STRING)" for d in self.headers.dates]
+            types = {part.df.schema[c].dataType for c in part.day_columns.values()}
+            if len(types) == 1 and all(d in part.day_columns for d in self.headers.dates):
+                # One type and every day present: a single cast of the whole
+                # array keeps the plan small (one expression, not one per day).
+                cells = [quote(part.day_columns[d]) for d in self.headers.dates]
+            else:
+                cells = [f"CAST({quote(part.day_columns[d])} AS STRING)" if d in part.day_columns
+                         else "CAST(NULL AS STRING)" for d in self.headers.dates]
             exprs.append(f"CAST(array({', '.join(cells)}) AS ARRAY<STRING>) AS cells")
             frames.append(part.df.selectExpr(*exprs))
         return reduce(DataFrame.unionByName, frames)
