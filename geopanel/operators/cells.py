@@ -12,6 +12,8 @@ by location for everything that follows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,29 @@ def collapse_rows(feed: WideFeed) -> DataFrame:
                     F.col("lo").eqNullSafe(F.col("hi")).alias("agree")))
 
 
+def location_rows(feeds: dict[str, WideFeed]) -> tuple[DataFrame, list]:
+    """One row per location with every feed's day texts side by side.
+
+    Returns the rows ``<location>, <measure>...`` and the shared list of
+    days.  Each ``<measure>`` column is an array of day texts aligned with
+    that list; it is NULL where the location is absent from that feed or
+    has differing rows there.  All feeds go through a single shuffle of
+    wide rows keyed by location; as in ``collapse_rows``, the least and
+    greatest row per feed decide agreement, and partial aggregation
+    collapses copies before the shuffle.
+    """
+    dates = sorted({d for feed in feeds.values() for d in feed.headers.dates})
+    tagged = [feed.text_rows(dates).withColumn("_feed", F.lit(m)) for m, feed in feeds.items()]
+    aggs = []
+    for m in feeds:
+        mine = F.when(F.col("_feed") == m, F.col("cells"))
+        aggs += [F.min(mine).alias(f"_lo_{m}"), F.max(mine).alias(f"_hi_{m}")]
+    grouped = reduce(DataFrame.unionByName, tagged).groupBy(*KEY_COLUMNS).agg(*aggs)
+    picks = [F.when(F.col(f"_lo_{m}").eqNullSafe(F.col(f"_hi_{m}")), F.col(f"_lo_{m}")).alias(m)
+             for m in feeds]
+    return grouped.select(*KEY_COLUMNS, *picks), dates
+
+
 def conflicting_locations(feed: WideFeed) -> DataFrame:
     """Locations whose rows in this feed differ, with their row count."""
     return collapse_rows(feed).where(~F.col("agree")).select(*KEY_COLUMNS, "n_rows")

@@ -1,8 +1,11 @@
-"""Assemble the location-by-date panel from long cells.
-
-The cells of all measures are unioned and pivoted by one aggregation on
-(location, date), and the daily rates come from one window per location.
-Both reuse the hash partitioning by location produced when the feeds were
+"""Assemble the location-by-date panel.
+
+From wide feeds, each location's day arrays are zipped and exploded in
+place (``panel_from_location_rows``).  From long cells, such as counts
+with corrections applied, the cells of all measures are unioned and
+pivoted by one aggregation on (location, date) (``assemble_panel``).
+Either way the daily rates come from one window per location that reuses
+the hash partitioning by location produced when the feeds were
 de-duplicated, so the long table is never shuffled.  Location keys stay
 text until the final projection: grouping on raw doubles would make Spark
 normalise them inside the window and re-shuffle.
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel import MEASURES, RATES
-from geopanel.sources.feeds import KEY_COLUMNS
+from geopanel.sources.feeds import KEY_COLUMNS, dates_literal
 
 MEASURE_NAMES = {"confirmed": "n_cases", "deaths": "n_deaths", "recovered": "n_recovered"}
 
@@ -88,10 +91,16 @@ def assemble_panel(cells: DataFrame, aliases: DataFrame | None = None,
     aligned = align_measures(cells)
     with_rates = daily_rates(aligned)
     with_day = day_index(with_rates, origin if origin is not None else panel_origin(cells))
+    return label_panel(with_day, aliases, extra)
+
+
+def label_panel(df: DataFrame, aliases: DataFrame | None = None,
+                extra: dict[str, Column] | None = None) -> DataFrame:
+    """Rows keyed by the original location to the panel's columns and area names."""
     extra = extra or {}
     if extra:
-        with_day = with_day.withColumns(extra)
-    out = with_day.withColumnRenamed("country_region", "area")
+        df = df.withColumns(extra)
+    out = df.withColumnRenamed("country_region", "area")
     if aliases is not None:
         out = recode_labels(out, aliases)
     return out.select(
@@ -99,3 +108,31 @@ def assemble_panel(cells: DataFrame, aliases: DataFrame | None = None,
         F.col("lat").try_cast("double").alias("lat"),
         F.col("long").try_cast("double").alias("long"),
         "date", *MEASURES, "day", *RATES, *extra)
+
+
+def panel_from_location_rows(rows: DataFrame, dates, cast, aliases: DataFrame | None = None,
+                             feeds=("confirmed", "deaths", "recovered")) -> DataFrame:
+    """The panel from one row per location holding each feed's day texts.
+
+    ``rows`` has the location keys and, per feed, an array of day texts
+    aligned with ``dates`` (as made by ``location_rows``); ``cast`` turns a
+    text into a count.  The three arrays are zipped and exploded in place,
+    so the long table is never shuffled: the rate window needs rows
+    clustered by location, which the de-duplication already produced, and
+    only sorts each partition by date.  Every step is a built-in
+    expression with generated code.
+    """
+    n_days = len(dates)
+    # A feed without the location gives a day-long array of NULLs, since
+    # zipping with a NULL array would drop the location.
+    filled = [F.coalesce(F.col(f), F.array_repeat(F.lit(None).cast("string"), n_days)).alias(m)
+              for f, m in zip(feeds, MEASURES)]
+    zipped = (rows.where(F.col(feeds[0]).isNotNull())
+              .select(*KEY_COLUMNS, F.arrays_zip(*filled).alias("cells")))
+    texts = (zipped.select(*KEY_COLUMNS, F.posexplode("cells").alias("pos", "cell"))
+             .where(F.col("cell")[MEASURES[0]].isNotNull()))
+    cells = texts.select(*KEY_COLUMNS, F.element_at(dates_literal(dates), F.col("pos") + 1).alias("date"),
+                         *[cast(F.col("cell")[m]).alias(m) for m in MEASURES])
+    cells = cells.where(F.col(MEASURES[0]).isNotNull())
+    origin = cells.select(F.min("date")).scalar()
+    return label_panel(day_index(daily_rates(cells), origin), aliases)

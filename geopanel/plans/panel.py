@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.operators.cells import feed_cells, typed_cells
-from geopanel.operators.panel import assemble_panel
+from geopanel.operators.cells import count_value, decimal_value, feed_cells, location_rows, typed_cells
+from geopanel.operators.panel import panel_from_location_rows
 from geopanel.sources.feeds import KEY_COLUMNS, WideFeed
 from geopanel.sources.tables import read_aliases, read_feeds
 
@@ -21,7 +21,10 @@ def cells_of_feeds(feeds: dict[str, WideFeed], counts: str = "integer") -> DataF
 
 def panel_from_feeds(feeds: dict[str, WideFeed], aliases: DataFrame | None,
                      counts: str = "integer") -> DataFrame:
-    return assemble_panel(cells_of_feeds(feeds, counts), aliases)
+    """The panel of the three feeds, one shuffle of wide rows keyed by location."""
+    rows, dates = location_rows(feeds)
+    cast = count_value if counts == "integer" else decimal_value
+    return panel_from_location_rows(rows, dates, cast, aliases, tuple(feeds))
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:

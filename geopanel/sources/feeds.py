@@ -51,13 +51,17 @@ class WideFeed:
     parts: list[FeedPart]
     headers: DateHeaders
 
-    def text_rows(self) -> DataFrame:
+    def text_rows(self, dates=None) -> DataFrame:
         """``<location keys>, cells``: all columns as text, cells in date order.
 
-        The cast to text happens in the projection right above each scan,
-        so the scan still prunes columns; one SQL expression per column
-        keeps plan construction cheap for feeds with hundreds of days.
+        ``dates`` (default: the feed's own days) sets the positions of
+        ``cells``, so that feeds with different days line up; a day the
+        feed lacks is a NULL cell.  The cast to text happens in the
+        projection right above each scan, so the scan still prunes columns;
+        one SQL expression per column keeps plan construction cheap for
+        feeds with hundreds of days.
         """
+        dates = self.headers.dates if dates is None else list(dates)
         frames = []
         for part in self.parts:
             exprs = []
@@ -70,21 +74,26 @@ class WideFeed:
                     text = f"coalesce(CAST(try_cast({src} AS DOUBLE) AS STRING), {src})"
                 exprs.append(f"{text} AS {key}")
             types = {part.df.schema[c].dataType for c in part.day_columns.values()}
-            if len(types) == 1 and all(d in part.day_columns for d in self.headers.dates):
+            if len(types) == 1 and all(d in part.day_columns for d in dates):
                 # One type and every day present: a single cast of the whole
                 # array keeps the plan small (one expression, not one per day).
-                cells = [quote(part.day_columns[d]) for d in self.headers.dates]
+                cells = [quote(part.day_columns[d]) for d in dates]
             else:
                 cells = [f"CAST({quote(part.day_columns[d])} AS STRING)" if d in part.day_columns
-                         else "CAST(NULL AS STRING)" for d in self.headers.dates]
+                         else "CAST(NULL AS STRING)" for d in dates]
             exprs.append(f"CAST(array({', '.join(cells)}) AS ARRAY<STRING>) AS cells")
             frames.append(part.df.selectExpr(*exprs))
         return reduce(DataFrame.unionByName, frames)
 
     def dates_literal(self):
         """The feed's dates as one array literal, aligned with ``cells``."""
-        items = ", ".join(f"DATE'{d.isoformat()}'" for d in self.headers.dates)
-        return F.expr(f"CAST(array({items}) AS ARRAY<DATE>)")
+        return dates_literal(self.headers.dates)
+
+
+def dates_literal(dates):
+    """A list of dates as one array literal."""
+    items = ", ".join(f"DATE'{d.isoformat()}'" for d in dates)
+    return F.expr(f"CAST(array({items}) AS ARRAY<DATE>)")
 
 
 def _read_one(spark: SparkSession, path: str, fmt: str, options: dict) -> FeedPart:
@@ -126,4 +135,4 @@ def read_wide_feed(spark: SparkSession, paths: str | list[str], fmt: str = "parq
     return WideFeed(parts=parts, headers=headers)
 
 
-__all__ = ["KEY_COLUMNS", "WideFeed", "read_wide_feed", "parse_date_header", "quote"]
+__all__ = ["KEY_COLUMNS", "WideFeed", "read_wide_feed", "parse_date_header", "quote", "dates_literal"]

@@ -11,16 +11,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_panel_shuffles_each_feed_once(spark, data_dir):
+def test_panel_shuffles_the_feeds_once(spark, data_dir):
     text = plan(build_panel(spark, f"{data_dir}/sf0.001"))
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
     hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    # Each feed is shuffled once, keyed by location (the day-0 subquery
-    # lists the confirmed feed's exchange again; it is reused at run time).
+    # The three feeds share one shuffle of wide rows keyed by location (the
+    # day-0 subquery lists that exchange again; it is reused at run time).
     # No exchange is keyed by date: the long cells are never shuffled.
     location = [h for h in hashed if h.startswith("province_state")]
-    assert 3 <= len(location) <= 4, hashed
+    assert 1 <= len(location) <= 2, hashed
     assert not any("date" in h for h in hashed), hashed
 
 
