@@ -13,6 +13,8 @@ normalise them inside the window and re-shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,5 +136,19 @@ def panel_from_location_rows(rows: DataFrame, dates, cast, aliases: DataFrame |
     cells = texts.select(*KEY_COLUMNS, F.element_at(dates_literal(dates), F.col("pos") + 1).alias("date"),
                          *[cast(F.col("cell")[m]).alias(m) for m in MEASURES])
     cells = cells.where(F.col(MEASURES[0]).isNotNull())
-    origin = cells.select(F.min("date")).scalar()
-    return label_panel(day_index(daily_rates(cells), origin), aliases)
+    return label_panel(day_index(daily_rates(cells), first_day(rows, dates, cast, feeds)), aliases)
+
+
+def first_day(rows: DataFrame, dates, cast, feeds=("confirmed", "deaths", "recovered")) -> Column:
+    """Earliest date with a confirmed count in ``location_rows``, as a scalar subquery.
+
+    The subquery reads every feed column of ``rows``, so its plan keeps the
+    panel's shuffle unchanged and adaptive execution reuses that shuffle
+    instead of reading and shuffling the feeds a second time.
+    """
+    first, *others = feeds
+    position = F.array_position(F.transform(first, lambda t: cast(t).isNotNull()), True)
+    everything_read = reduce(lambda a, b: a & b,
+                             [F.coalesce(F.size(f), F.lit(0)) >= 0 for f in others], F.lit(True))
+    earliest = F.min(F.when(everything_read & (position > 0), position))
+    return rows.select(F.element_at(dates_literal(dates), earliest.cast("int"))).scalar()
