@@ -97,12 +97,8 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def words_of(values: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Words:
-    """Hash the runs of ``letters`` in each text, after lower-casing A-Z.
-
-    The hash is a polynomial in the word's bytes modulo 2 ** 64, taken as the
-    difference of two running sums, so its cost doesn't depend on word length.
-    """
+def words_of(values: np.ndarray, offsets: np.ndarray, letters: np.ndarray, hashed: bool = True) -> Words:
+    """The runs of ``letters`` in each text, with their hashes after lower-casing A-Z (0 unless ``hashed``)."""
     n = len(values)
     if n == 0:
         none = np.zeros(0, np.int64)
@@ -116,14 +112,57 @@ def words_of(values: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Wo
     finals = offsets[1:][np.diff(offsets) > 0] - 1
     last[finals] = inside[finals]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.empty(n + 1, np.uint64)
+    hashes = span_hashes(LOWER[values], starts, ends) if hashed else np.zeros(len(starts), np.uint64)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range.
+
+    It is a polynomial in the bytes modulo 2 ** 64, taken as the difference of
+    two running sums, so its cost doesn't depend on the length of the ranges.
+    """
+    sums = np.empty(len(values) + 1, np.uint64)
     sums[0] = 0
-    terms = LOWER[values].astype(np.uint64)
+    terms = values.astype(np.uint64)
     terms += np.uint64(1)
-    terms *= _power_table(_BASE, n)
+    terms *= _power_table(_BASE, len(values))
     np.cumsum(terms, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, n)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values))[starts])
+
+
+class HashIndex:
+    """Numbers distinct 64-bit hashes in the order they are added, in tables of fixed size."""
+
+    def __init__(self, bits: int = 21):
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys = np.zeros(1 << bits, np.uint64)
+        self.numbers = np.full(1 << bits, -1, np.int32)
+        self.n = 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        slots = (hashes >> self.shift).astype(np.int64)
+        found = self.numbers[slots]
+        open_ = np.flatnonzero((self.keys[slots] != hashes) & (found >= 0))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) & self.mask
+            found[open_] = self.numbers[slots[open_]]
+            open_ = open_[(self.keys[slots[open_]] != hashes[open_]) & (found[open_] >= 0)]
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Add distinct hashes that aren't known yet."""
+        slots = (hashes >> self.shift).astype(np.int64)
+        numbers = np.arange(self.n, self.n + len(hashes), dtype=np.int32)
+        self.n += len(hashes)
+        open_ = np.arange(len(hashes))
+        while len(open_):
+            free = open_[self.numbers[slots[open_]] < 0]
+            self.keys[slots[free]] = hashes[free]  # of two hashes for one slot, the later gets it
+            self.numbers[slots[free]] = numbers[free]
+            open_ = open_[self.numbers[slots[open_]] != numbers[open_]]
+            slots[open_] = (slots[open_] + 1) & self.mask
 
 
 def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

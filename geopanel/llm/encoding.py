@@ -1,90 +1,132 @@
 """Token ids of many texts, with each distinct word encoded once.
 
-Byte-level BPE vocabularies split text before a space that stands between
-two other characters, so the ids of a text are those of its space-separated
-words put together.  Words repeat far more often than they are new, which
-makes looking them up several times faster than encoding whole texts.
+Byte-level BPE splits text before a single space that stands between two
+other characters, so the ids of a text are those of its words put together.
+Words repeat far more often than they are new, and looking up a block's words
+by hash is many times faster than encoding its texts.
 """
 
 from __future__ import annotations
 
-import os
-import re
+import json
+from itertools import compress
 
 import numpy as np
+import tiktoken
 
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
+from geopanel.llm import blocks
 
-MAX_WORDS = 500_000
+MAX_WORDS = 1 << 20
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level BPE of this family splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class _Numbers(dict):
-    """Numbers words as they are first seen and notes the new ones."""
+def byte_symbols() -> dict[str, int]:
+    """The character that stands for each byte in a vocabulary file.
 
-    def __init__(self, owner, lead: str):
-        self.owner, self.lead = owner, lead
+    Visible Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = self.owner.add(self.lead + word, not word or word[0].isspace() or word[-1].isspace())
-        return number
+
+def read_vocabulary(text: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids by token bytes, and the special tokens, of a byte-level BPE vocabulary in JSON.
+
+    Its ids must follow the order of its merges, so that they serve as ranks.
+    """
+    content = json.loads(text)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    vocabulary = content["model"]["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+    if merged != sorted(merged) or (content["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+        raise ValueError("the vocabulary is not a byte-level BPE with ids in the order of its merges")
+    symbols = byte_symbols()
+    return {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if token not in special}, special
+
+
+def word_starts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at the start of each text and at single spaces between two visible characters.
+
+    Where a neighbour could be white space beyond ASCII, no word begins; that
+    only makes the word before longer.
+    """
+    visible = np.zeros(256, bool)
+    visible[0x21:0x7F] = visible[0xC3:0xE1] = visible[0xE4:] = True
+    at = np.flatnonzero(values[1:-1] == 32) + 1
+    before = values[at - 1]
+    lead2, lead3 = values[np.maximum(at - 2, 0)], values[np.maximum(at - 3, 0)]
+    seen = (before > 0x20) & (before < 0x7F) | (before >= 0x80) & ((lead2 >= 0xC3) | (lead2 >= 0x80) & (lead3 >= 0xE4))
+    at = at[seen & visible[values[at + 1]]]
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    at = at[~np.isin(at, begins - 1)]  # the last character of a text isn't followed by the next text
+    return np.sort(np.concatenate([at, begins]))
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer given as the text of its JSON file."""
+    """Encodes blocks of texts with a byte-level BPE vocabulary given as JSON text."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.ranks, self.special = read_vocabulary(vocabulary)
+        self.tokens = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
+        self.spaced = np.zeros(self.tokens.n_vocab, bool)
+        self.spaced[[i for token, i in self.ranks.items() if token[:1] == b" "]] = True
         self.clear()
 
     def clear(self) -> None:
-        self.new: list[str] = []
-        self.edges: list[bool] = []
-        self.n = 0
-        self.first, self.later = _Numbers(self, ""), _Numbers(self, " ")
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        self.loose = np.zeros(0, bool)
-
-    def add(self, word: str, loose: bool) -> int:
-        self.new.append(word)
-        self.edges.append(loose)
-        self.n += 1
-        return self.n - 1
-
-    def _numbers(self, words: list[str]) -> list[int]:
-        return [self.first[words[0]], *map(self.later.__getitem__, words[1:])]
-
-    def _learn(self) -> None:
-        """Encode the words seen since the last call."""
-        if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-            self.loose = np.concatenate([self.loose, np.array(self.edges, bool)])
-            self.new, self.edges = [], []
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offset of each text in them."""
-        if self.n > MAX_WORDS or len(self.ids) > 16 * MAX_WORDS:
-            self.clear()
-        numbers = [self._numbers(t.split(" ")) for t in texts]
-        self._learn()
-        for k, own in enumerate(numbers):
-            # White space that isn't one space between words belongs to longer splits.
-            if self.loose[own].any():
-                numbers[k] = self._numbers(_SINGLE_SPACE.split(texts[k]))
-        self._learn()
-        flat = np.fromiter((n for own in numbers for n in own), np.int64, sum(map(len, numbers)))
-        sizes = self.ends[flat + 1] - self.ends[flat]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.ends[flat] - ends[:-1], sizes) + np.arange(ends[-1])]
-        bounds = np.concatenate([[0], np.cumsum([len(own) for own in numbers])]).astype(np.int64)
-        return ids, ends[bounds]
+        self.index = blocks.HashIndex()
+        self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words and keep their ids.
+
+        Words that begin with their only space are encoded together: each
+        starts at a token that begins with a space.
+        """
+        joined = [w.rfind(" ") == 0 for w in words]
+        together = np.array(self.tokens.encode("".join(compress(words, joined)), allowed_special="all"), np.int32)
+        edges = np.append(np.flatnonzero(self.spaced[together]), len(together))
+        alone = [self.tokens.encode(w, allowed_special="all") for w, j in zip(words, joined) if not j]
+        sizes = np.empty(len(words), np.int64)
+        mask = np.array(joined, bool)
+        sizes[mask] = np.diff(edges)
+        sizes[~mask] = [len(ids) for ids in alone]
+        flat = np.empty(int(sizes.sum()), np.int32)
+        from_joined = np.repeat(mask, sizes)
+        flat[from_joined] = together
+        flat[~from_joined] = [i for ids in alone for i in ids]
+        self.ids.append(flat)
+        self.ends.append(self.ends[-1][-1] + np.cumsum(sizes))
+
+    def encode(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block in a row, and the offset of each text in them."""
+        if len(values) == 0:
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        starts = word_starts(values, offsets)
+        ends = np.append(starts[1:], len(values))
+        hashes = blocks.span_hashes(values, starts, ends)
+        numbers = self.index.find(hashes)
+        if (numbers < 0).any():
+            new, first = np.unique(hashes[numbers < 0], return_index=True)
+            first = np.flatnonzero(numbers < 0)[first]
+            if self.index.n + len(new) > MAX_WORDS:
+                self.clear()
+                new, first = np.unique(hashes, return_index=True)
+            if len(new) > MAX_WORDS:
+                raise ValueError("a block has more distinct words than the index holds")
+            data = values.tobytes()
+            self.index.add(new)
+            self._learn([data[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            numbers = self.index.find(hashes)
+        known, stops = np.concatenate(self.ids), np.concatenate(self.ends)
+        self.ids, self.ends = [known], [stops]
+        sizes = stops[numbers + 1] - stops[numbers]
+        out = np.concatenate([[0], np.cumsum(sizes)])
+        ids = known[np.repeat(stops[numbers] - out[:-1], sizes) + np.arange(out[-1])]
+        return ids, out[np.searchsorted(starts, offsets)]
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,7 @@ WINDOW = 2048
 END_ID = 1
 SENTENCE_PENALTY = 4
 INNER_PENALTY = 16
-INNER_STEP = 32
+INNER_STEP = 64
 
 SCHEMA = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
           " padded_length bigint")
@@ -40,19 +39,21 @@ def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]
     the places cut.  Places ascend, and neighbours are at most ``window`` apart.
     """
     at = [0, *places]
-    came = [0] * len(at)
+    came = [0]
     # Cost so far plus position: what is added for a later end doesn't depend on the start.
-    queue = deque([(0, 0, 0)])
-    for j in range(1, len(at)):
-        end = at[j]
-        while end - queue[0][1] > window:
-            queue.popleft()
-        value, _, came[j] = queue[0]
-        total = value + window + penalties[j - 1]
-        while queue and queue[-1][0] >= total:
+    costs = [0]
+    queue, head = [0], 0  # candidates within reach, the cheapest at the head
+    for j, end in enumerate(places, 1):
+        while at[queue[head]] < end - window:
+            head += 1
+        best = queue[head]
+        came.append(best)
+        cost = costs[best] + window + penalties[j - 1]
+        costs.append(cost)
+        while len(queue) > head and costs[queue[-1]] >= cost:
             queue.pop()
-        queue.append((total, end, j))
-    cuts, j = [], len(at) - 1
+        queue.append(j)
+    cuts, j = [], len(places)
     while j:
         cuts.append(at[j])
         j = came[j]
@@ -77,12 +78,10 @@ def cut_places(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     return places.tolist(), penalty[places].tolist()
 
 
-def sentence_end_ids(tokenizer) -> np.ndarray:
+def sentence_end_ids(encoder: encoding.WordEncoder) -> np.ndarray:
     """For each id, whether its token ends a sentence or a line."""
-    vocabulary = tokenizer.get_vocab()
-    table = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-    # U+010A stands for the line feed in byte-level vocabularies.
-    table[[i for token, i in vocabulary.items() if token[-1:] in ".!?Ċ。"]] = True
+    table = np.zeros(encoder.tokens.n_vocab, bool)
+    table[[i for token, i in encoder.ranks.items() if token[-1:] in b".!?\n"]] = True
     return table
 
 
@@ -140,7 +139,7 @@ class Packer:
 def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, window: int, end_id: int, names: list[str],
           id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     encoder = encoding.encoder(vocabulary)
-    ends_sentence = sentence_end_ids(encoder.tokenizer)
+    ends_sentence = sentence_end_ids(encoder)
     packer = Packer(window, TaskContext.get().partitionId() << 40)
     types = [id_type] + [pa.int64()] * (len(names) - 1)
 
@@ -150,7 +149,7 @@ def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, window: int, end_i
 
     for batch in blocks.by_bytes(batches, limit=blocks.BLOCK_BYTES // 2):
         keys = batch.column(0).to_pylist()
-        ids, bounds = encoder.encode(batch.column("text").fill_null("").to_pylist())
+        ids, bounds = encoder.encode(*blocks.column_bytes(batch.column("text")))
         stops = np.flatnonzero(ends_sentence[ids]) + 1
         marks = np.searchsorted(stops, bounds, "right")
         for k, key in enumerate(keys):
