@@ -28,7 +28,7 @@ END_BYTE = 0xFF
 END_TOKEN = np.uint64(1)
 
 #: How far words are guessed whole, and not byte by byte.
-WORD_CHANCE = 0.7
+WORD_CHANCE = 0.4
 #: Chances that a whole word is all in lower case, or has only a capital first letter.
 CASE_CHANCES = (0.85, 0.15)
 #: Chances of the byte after a whole word: a space, a line feed, the end of the text.
