@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,6 +205,31 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+FILTER_BITS = 1 << 26
+
+
+def joined_on(docs: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``docs`` joined to the few rows of ``wanted`` on ``key``, without moving the texts of all others.
+
+    The wanted keys are first marked in a bit table of fixed size (8 MB), and
+    rows of ``docs`` that it doesn't hold are left out before the join's shuffle.
+    A full table only lets more rows through; the join decides in any case.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    marks = wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.uint64)
+    table[marks.column("word").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def marked(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy().astype(np.uint64)
+        return pd.Series((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1)
+
+    return docs.where(marked(slot)).join(wanted, key, how)
+
+
 def with_columns_of(docs: DataFrame, result: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is in ``result``, with the columns of ``docs`` alone."""
     return docs.join(result.select(F.col(key)).distinct(), key, "left_semi").select(*docs.columns)

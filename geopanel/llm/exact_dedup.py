@@ -59,8 +59,9 @@ def duplicate_groups(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataF
     close = light.join(same_length, "bare_bytes", "left_semi")
     same_prefix = close.groupBy("bare_bytes", "digest").count().where("count > 1").drop("count")
     surviving = close.join(same_prefix, ["bare_bytes", "digest"], "left_semi").select("doc_id")
-    prints = blocks.staged(text_prints(docs.select("doc_id", "text").join(surviving, "doc_id", "left_semi")),
-                           "full-prints")
+    survivors = blocks.joined_on(docs.select("doc_id", "text"), blocks.staged(surviving, "survivors"), "doc_id",
+                                 "left_semi")
+    prints = blocks.staged(text_prints(survivors), "full-prints")
     groups = prints.groupBy("bare_bytes", "digest").agg(
         F.count("*").alias("group_size"),
         F.min(F.struct((-F.col("n_points")).alias("n"), "doc_id"))["doc_id"].alias("keep_id")).where("group_size > 1")

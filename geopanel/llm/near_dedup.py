@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     likely = blocks.staged(cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(
         lambda it: _candidates(it, least), "band int, key bigint, low int, high int, doc_id bigint,"
         " partners array<struct<id:bigint,equal:int>>"), "likely-pairs")
-    links = likely.join(docs, "doc_id").repartition(*cell).sortWithinPartitions(*cell).mapInArrow(
+    links = blocks.joined_on(docs, likely, "doc_id").repartition(*cell).sortWithinPartitions(*cell).mapInArrow(
         lambda it: _verify(it, shingle_words, percent), "a bigint, b bigint")
     members = connected_components(links).withColumnRenamed("id", "class_id")
     named = classes.select(*same, F.col("doc_id").alias("class_id")).join(members, "class_id", "left").select(
