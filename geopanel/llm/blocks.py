@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from geopanel.session import scratch_path
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return and space.
 WHITE = b" \t\n\x0b\x0c\r"

@@ -147,7 +147,7 @@ def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, window: int, end_i
         columns = zip(*rows) if rows else [[] for _ in names]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    for batch in blocks.by_bytes(batches, limit=blocks.BLOCK_BYTES // 2):
+    for batch in blocks.by_bytes(batches, limit=blocks.BLOCK_BYTES):
         keys = batch.column(0).to_pylist()
         ids, bounds = encoder.encode(*blocks.column_bytes(batch.column("text")))
         stops = np.flatnonzero(ends_sentence[ids]) + 1
