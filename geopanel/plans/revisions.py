@@ -13,6 +13,7 @@ from geopanel.operators.revisions import (apply_revisions, lag_days, latest_revi
                                           revision_rows, unknown_locations)
 from geopanel.plans.panel import cells_of_feeds
 from geopanel.sources.feeds import KEY_COLUMNS
+from geopanel.sources.sinks import write_table
 from geopanel.sources.tables import read_aliases, read_feeds, read_revisions
 
 LONG_COLUMNS = ["measure", "sub_area", "area", "lat", "long", "date"]
@@ -76,32 +77,19 @@ def revisions_of_unknown_locations(spark: SparkSession, folder: str) -> DataFram
 
 def merge_revisions_into(spark: SparkSession, folder: str, path: str,
                          unknown_path: str | None = None) -> int:
-    """Upsert the current corrections into the revised long counts stored at ``path``.
-
-    Every cell named by any correction is recomputed from the feed and its
-    current correction and replaces the stored cell, so running twice gives
-    the same table, and a later correction without a value restores the
-    feed value.  The table is partitioned by measure and date; only the
-    partitions of corrected cells are rewritten.  Corrections of unknown
-    locations are written to ``unknown_path`` when given; their number is
-    returned.
+    """Bring the revised long counts stored at ``path`` up to the feeds and corrections.
+
+    Every feed carries its full history, so the table is written anew from them,
+    partitioned by measure and date: new days come in, and a withdrawn correction
+    gives way to the feed's value or, without one, to no row.  Running twice
+    gives the same table, and a run that failed is repaired by the next.
+    Corrections of unknown locations are written to ``unknown_path`` when given;
+    their number is returned.
     """
-    from geopanel.sources.sinks import replace_rows, table_exists, write_table
-
-    full = apply_count_revisions(spark, folder)
     unknown = revisions_of_unknown_locations(spark, folder)
     if unknown_path:
         write_table(unknown, unknown_path)
+        unknown = spark.read.schema(unknown.schema).parquet(unknown_path)
     n_unknown = unknown.count()
-    if not table_exists(spark, path):
-        write_table(full, path, ["measure", "date"])
-        return n_unknown
-    cells = (read_revisions(spark, folder)
-             .select("measure", F.col("province_state").alias("sub_area"),
-                     F.col("country_region").alias("area"), "lat", "long",
-                     F.col("report_date").alias("date")).distinct())
-    keys = ["measure", "sub_area", "area", "lat", "long", "date"]
-    on = [full[k].eqNullSafe(cells[k]) for k in keys]
-    new_rows = full.join(cells, on, "left_semi")
-    replace_rows(spark, path, new_rows, cells, keys, ["measure", "date"], partitions=cells)
+    write_table(apply_count_revisions(spark, folder), path, ["measure", "date"], files_per_partition=1)
     return n_unknown

@@ -83,13 +83,41 @@ class WideFeed:
                          else "CAST(NULL AS STRING)" for d in dates]
             exprs.append(f"CAST(array({', '.join(cells)}) AS ARRAY<STRING>) AS cells")
             frames.append(part.df.selectExpr(*exprs))
-        return reduce(DataFrame.unionByName, frames)
+        return frames[0] if len(frames) == 1 else merge_parts(frames)
 
     def dates_literal(self):
         """The feed's dates as one array literal, aligned with ``cells``."""
         return dates_literal(self.headers.dates)
 
 
+def merge_parts(frames: list[DataFrame]) -> DataFrame:
+    """One feed's rows from several files, each location's days put together.
+
+    Files report the days they have; a day that several of them report must
+    agree.  A location whose files, or whose rows within a file, disagree keeps
+    two differing rows, which marks it as conflicting; copies within a file stay.
+    """
+    tagged = reduce(DataFrame.unionByName, [f.withColumn("_part", F.lit(k)) for k, f in enumerate(frames)])
+    mine = [F.when(F.col("_part") == k, F.col("cells")) for k in range(len(frames))]
+    found = tagged.groupBy(*KEY_COLUMNS).agg(
+        *[F.min(m).alias(f"_lo{k}") for k, m in enumerate(mine)],
+        *[F.max(m).alias(f"_hi{k}") for k, m in enumerate(mine)],
+        *[F.count(m).alias(f"_n{k}") for k, m in enumerate(mine)])
+    pairs = [(F.col(f"_lo{k}"), F.col(f"_hi{k}")) for k in range(len(frames))]
+
+    def by_day(pick):
+        """``pick`` of the days' texts over all files; a file without the location has none."""
+        return reduce(lambda a, b: F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.zip_with(a, b, pick)),
+                      [lo for lo, _ in pairs])
+
+    # least and greatest pass over NULL, so they differ only where two files report different texts.
+    across = F.array(by_day(lambda a, b: F.least(a, b)), by_day(lambda a, b: F.greatest(a, b)))
+    within = F.coalesce(*[F.when(lo != hi, F.array(lo, hi)) for lo, hi in pairs])
+    copies = F.greatest(*[F.col(f"_n{k}") for k in range(len(frames))]).cast("int")
+    rows = F.coalesce(within, F.when(across[0] == across[1], F.array_repeat(across[0], copies)).otherwise(across))
+    return found.select(*KEY_COLUMNS, F.explode(rows).alias("cells"))
+
+
 def dates_literal(dates):
     """A list of dates as one array literal."""
     items = ", ".join(f"DATE'{d.isoformat()}'" for d in dates)

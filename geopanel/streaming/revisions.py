@@ -5,38 +5,68 @@ no watermark may drop them: re-deliveries are removed by a de-duplication
 on ``revision_id`` whose state is kept in the checkpoint, and the current
 correction per cell is a streaming aggregation in update mode.  Each
 micro-batch therefore carries the complete new state of every cell it
-touched, and upserting those rows by cell key is idempotent: a batch
-replayed after a restart rewrites the same rows.  The checkpoint makes a
-restarted query resume where it stopped, without loss or double counting.
+touched.
+
+A batch is written once, to a folder of its own below the stored table,
+and never changed.  Readers take the newest batch of each cell or
+location.  A batch that is replayed after a crash replaces its own folder
+alone, so no other stored row is ever at risk, and an empty batch is an
+empty folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel import MEASURES, RATES
-from geopanel.operators.panel import assemble_panel
+from geopanel.operators.panel import assemble_panel, day_index
 from geopanel.operators.revisions import apply_revisions
 from geopanel.plans.panel import cells_of_feeds
 from geopanel.session import scratch_path
 from geopanel.sources.feeds import KEY_COLUMNS
-from geopanel.sources.sinks import (remove_own_folder, replace_rows, table_exists,
-                                    upsert_table, write_table)
+from geopanel.sources.sinks import table_exists
 from geopanel.sources.tables import read_aliases, read_feeds, table_path
 
 STATE_KEYS = ["measure", "province_state", "country_region", "lat", "long", "report_date"]
 STATE_COLUMNS = STATE_KEYS + ["revision_id", "fetched_at", "value", "n_revisions"]
-# The state table is partitioned by report date.  (Partitioning it by
-# measure makes Spark 4.1 fail to bind the partition column when the state
-# is unioned with the feed cells, whose measure is a literal.)
-STATE_PARTITIONS = ["report_date"]
 PANEL_COLUMNS = ["sub_area", "area", "lat", "long", "date", *MEASURES, "day", *RATES]
+LOCATION = ["sub_area", "source_area", "lat", "long"]
+
+STATE_SCHEMA = ("measure string, province_state string, country_region string, lat double, long double,"
+                " report_date date, revision_id bigint, fetched_at timestamp, value bigint, n_revisions bigint")
+PANEL_SCHEMA = ("sub_area string, source_area string, area string, lat double, long double, date date, "
+                + ", ".join([f"{m} bigint" for m in MEASURES] + [f"{r} double" for r in RATES]))
+#: The batch that holds every location as the feeds alone have it.
+FEEDS_ONLY = -1
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one batch, replacing an earlier attempt at the same batch."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/batch={batch_id}"))
+
+
+def newest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The rows of the latest batch of each key, with the column ``batch``."""
+    stored = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    newest = F.max("batch").over(Window.partitionBy(*keys))
+    return stored.withColumn("_newest", newest).where("batch = _newest").drop("_newest")
+
+
+def read_latest_revisions(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current correction of each cell, as kept by :func:`keep_latest_revisions`."""
+    return newest_rows(spark, state_path, STATE_SCHEMA, STATE_KEYS).select(*STATE_COLUMNS)
 
-# Stored panel layout for streaming upserts: rows are bucketed by their
-# original location key, so replacing the rows of the locations a batch
-# touched rewrites only those buckets.
-PANEL_BUCKETS = 64
+
+def read_revised_panel(spark: SparkSession, panel_path: str) -> DataFrame:
+    """The panel as kept by :func:`keep_panel_with_revisions`.
+
+    Day numbers count from the earliest date stored now, so a correction that
+    moves it changes no stored row.
+    """
+    rows = newest_rows(spark, panel_path, PANEL_SCHEMA, LOCATION).where("date IS NOT NULL")
+    return day_index(rows, rows.select(F.min("date")).scalar()).select(*PANEL_COLUMNS)
 
 
 def revision_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,9 +111,9 @@ def _run(updates: DataFrame, handler, checkpoint: str, trigger_once: bool):
 
 def keep_latest_revisions(spark: SparkSession, source: str, state_path: str, checkpoint: str,
                           trigger_once: bool = True, max_files_per_trigger: int | None = None):
-    """Maintain the current correction per cell as an upserted table at ``state_path``."""
+    """Keep the current correction per cell at ``state_path``; see :func:`read_latest_revisions`."""
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(spark, batch, state_path, STATE_KEYS, STATE_PARTITIONS)
+        write_batch(batch.select(*STATE_COLUMNS), state_path, batch_id)
 
     updates = current_revisions(revision_stream(spark, source, max_files_per_trigger))
     return _run(updates, handler, checkpoint, trigger_once)
@@ -94,7 +124,7 @@ def stream_latest_revisions(spark: SparkSession, folder: str, work: str | None =
     work = work or scratch_path(spark, "latest-revisions")
     state = f"{work}/state"
     keep_latest_revisions(spark, table_path(folder, "count_revisions"), state, f"{work}/checkpoint")
-    return spark.read.parquet(state).select(*STATE_COLUMNS)
+    return read_latest_revisions(spark, state)
 
 
 def _text_keys(df: DataFrame) -> DataFrame:
@@ -103,70 +133,43 @@ def _text_keys(df: DataFrame) -> DataFrame:
                      F.col("long").cast("string").alias("long"))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY_COLUMNS]), F.lit(buckets)).cast("int")
-
-
 def keep_panel_with_revisions(spark: SparkSession, folder: str, panel_path: str, state_path: str,
                               checkpoint: str, trigger_once: bool = True,
                               max_files_per_trigger: int | None = None,
-                              revisions_source: str | None = None, buckets: int = PANEL_BUCKETS):
+                              revisions_source: str | None = None):
     """Keep the revised panel at ``panel_path`` current while corrections stream in.
 
-    Feeds are static.  Each batch upserts the touched cells' current
-    corrections into the state table, then rebuilds the panel rows of the
-    touched locations only (a correction also changes the rates of the
-    following dates) and replaces those locations' rows.  When a batch
-    moves the panel's earliest date, every day number changes and the
-    whole panel is rebuilt.
+    Feeds are static.  The first start stores the panel of the feeds alone.
+    Each batch then stores the touched cells' current corrections, and after
+    them the panel rows of the touched locations (a correction also changes the
+    rates of the following dates).  A touched location also gets a row without a
+    date, so that one left without any panel row is known to have none.
     """
-    feeds = read_feeds(spark, folder)
     aliases = read_aliases(spark, folder)
-    cells = cells_of_feeds(feeds, "integer")
-    feed_origin = cells.where(F.col("measure") == "confirmed").agg(F.min("date")).first()[0]
-    extra = {"source_area": F.col("country_region"), "bucket": _bucket(buckets)}
-
-    def winners() -> DataFrame:
-        return (spark.read.parquet(state_path)
-                .select("measure", "province_state", "country_region",
-                        F.col("lat").cast("string").alias("lat"),
-                        F.col("long").cast("string").alias("long"),
-                        F.col("report_date").alias("date"), "revision_id", "value"))
+    cells = cells_of_feeds(read_feeds(spark, folder), "integer")
+    stored_columns = [c.split()[0] for c in PANEL_SCHEMA.split(", ")]
 
-    def rows_for(c: DataFrame, w: DataFrame, origin) -> DataFrame:
-        merged = apply_revisions(c, w).select("measure", *KEY_COLUMNS, "date", "value")
-        return assemble_panel(merged, aliases, origin=F.lit(origin), extra=extra)
+    def panel_rows(c: DataFrame) -> DataFrame:
+        # Day numbers are added on reading; any fixed origin will do here.
+        return assemble_panel(c, aliases, origin=F.lit("2000-01-01").cast("date"),
+                              extra={"source_area": F.col("country_region")}).select(*stored_columns)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(spark, batch, state_path, STATE_KEYS, STATE_PARTITIONS)
-        rev_origin = (winners().where((F.col("measure") == "confirmed") & F.col("value").isNotNull())
-                      .agg(F.min("date")).first()[0])
-        origin = min([d for d in (feed_origin, rev_origin) if d is not None], default=None)
-        stored = None
-        if table_exists(spark, panel_path):
-            stored = spark.read.parquet(panel_path).agg(F.min("date")).first()[0]
-        if origin is None or stored != origin:
-            write_table(rows_for(cells, winners(), origin), panel_path, ["bucket"])
-            return
-        touched = _text_keys(batch).distinct()
+        write_batch(batch.select(*STATE_COLUMNS), state_path, batch_id)
+        touched = _text_keys(spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch={batch_id}")).distinct()
         on = lambda df: [df[k].eqNullSafe(touched[k]) for k in KEY_COLUMNS]
-        w = winners()
-        new_rows = rows_for(cells.join(touched, on(cells), "left_semi"),
-                            w.join(touched, on(w), "left_semi"), origin)
-        stage = scratch_path(spark, "panel-batch")
-        new_rows.write.parquet(stage)
-        new_rows = spark.read.parquet(stage)
-        remove = touched.select(F.col("province_state").alias("sub_area"),
-                                F.col("country_region").alias("source_area"),
-                                F.col("lat").try_cast("double").alias("lat"),
-                                F.col("long").try_cast("double").alias("long"),
-                                _bucket(buckets).alias("bucket"))
-        # A correction never removes panel rows, so every touched location
-        # that is stored also has new rows, in the same bucket.
-        replace_rows(spark, panel_path, new_rows, remove,
-                     ["sub_area", "source_area", "lat", "long"], ["bucket"])
-        remove_own_folder(spark, stage)
-
+        winners = read_latest_revisions(spark, state_path).select(
+            "measure", "province_state", "country_region", F.col("lat").cast("string").alias("lat"),
+            F.col("long").cast("string").alias("long"), F.col("report_date").alias("date"), "revision_id", "value")
+        merged = apply_revisions(cells.join(touched, on(cells), "left_semi"),
+                                 winners.join(touched, on(winners), "left_semi"))
+        marks = touched.select(F.col("province_state").alias("sub_area"), F.col("country_region").alias("source_area"),
+                               F.col("lat").try_cast("double").alias("lat"), F.col("long").try_cast("double").alias("long"))
+        rows = panel_rows(merged.select("measure", *KEY_COLUMNS, "date", "value"))
+        write_batch(rows.unionByName(marks, allowMissingColumns=True), panel_path, batch_id)
+
+    if not table_exists(spark, f"{panel_path}/batch={FEEDS_ONLY}/_SUCCESS"):
+        write_batch(panel_rows(cells), panel_path, FEEDS_ONLY)
     source = revisions_source or table_path(folder, "count_revisions")
     updates = current_revisions(revision_stream(spark, source, max_files_per_trigger))
     return _run(updates, handler, checkpoint, trigger_once)
@@ -177,4 +180,4 @@ def stream_panel_with_revisions(spark: SparkSession, folder: str, work: str | No
     work = work or scratch_path(spark, "panel-revisions")
     panel = f"{work}/panel"
     keep_panel_with_revisions(spark, folder, panel, f"{work}/state", f"{work}/checkpoint")
-    return spark.read.parquet(panel).select(*PANEL_COLUMNS)
+    return read_revised_panel(spark, panel)

@@ -100,3 +100,13 @@ def test_panel_job_writes_date_partitions(spark, data_dir, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.count() == build_panel(spark, f"{data_dir}/sf0.001").count()
     assert "date" in stored.columns
+
+
+def test_feed_in_several_files_is_combined_by_day(spark, tmp_path):
+    """Days of all files count; only a day on which two files differ is a conflict."""
+    (tmp_path / "1.csv").write_text("province_state,country_region,lat,long,d_1_1_24,d_1_2_24\n,A,1,2,1,2\n,B,3,4,1,2\n")
+    (tmp_path / "2.csv").write_text("province_state,country_region,lat,long,d_1_2_24,d_1_3_24\n,A,1,2,2,3\n,B,3,4,5,6\n,C,5,6,7,8\n")
+    feed = read_wide_feed(spark, [str(tmp_path / "1.csv"), str(tmp_path / "2.csv")], fmt="csv")
+    cells = {(r.country_region, r.date.day): r.text for r in feed_cells(feed, "confirmed").collect()}
+    assert cells == {("A", 1): "1", ("A", 2): "2", ("A", 3): "3", ("C", 2): "7", ("C", 3): "8"}
+    assert {r.country_region: r.agree for r in collapse_rows(feed).collect()} == {"A": True, "B": False, "C": True}

@@ -3,7 +3,8 @@
 import pyarrow.parquet as pq
 
 from geopanel.plans.revisions import panel_with_revisions
-from geopanel.streaming.revisions import keep_latest_revisions, keep_panel_with_revisions, STATE_COLUMNS
+from geopanel.streaming.revisions import (keep_latest_revisions, keep_panel_with_revisions, read_latest_revisions,
+                                          read_revised_panel)
 from geopanel.operators.revisions import latest_revisions, revision_rows
 from geopanel.sources.tables import read_revisions, table_path
 from pyspark.sql import functions as F
@@ -44,7 +45,10 @@ def test_latest_revisions_stream_resumes(spark, data_dir, tmp_path):
     for f in files[2:]:
         f.rename(landing / f.name)
     keep_latest_revisions(spark, str(landing), state, ckpt, max_files_per_trigger=1)
-    got = spark.read.parquet(state).select(*STATE_COLUMNS)
+    # The same file delivered again gives an empty batch, which changes nothing.
+    (landing / "again.parquet").write_bytes((landing / files[0].name).read_bytes())
+    keep_latest_revisions(spark, str(landing), state, ckpt, max_files_per_trigger=1)
+    got = read_latest_revisions(spark, state)
     want = latest_revisions(revision_rows(read_revisions(spark, folder))).select(
         "measure", "province_state", "country_region", F.col("lat").cast("double"),
         F.col("long").cast("double"), F.col("date").alias("report_date"),
@@ -68,5 +72,25 @@ def test_revised_panel_stream_equals_batch(spark, data_dir, tmp_path):
     keep_panel_with_revisions(spark, folder, panel, state, ckpt, max_files_per_trigger=1,
                               revisions_source=str(landing))
     want = panel_with_revisions(spark, folder)
-    got = spark.read.parquet(panel).select(*want.columns)
+    got = read_revised_panel(spark, panel)
     assert _rows(got) == _rows(want)
+
+
+def test_withdrawn_correction_removes_its_location(spark, data_dir, tmp_path):
+    """A location known only from one correction goes when a later one withdraws it."""
+    folder = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(table_path(folder, "count_revisions")).limit(1).select(
+        F.lit(1).cast("bigint").alias("revision_id"), "fetched_at", F.lit("confirmed").alias("measure"),
+        F.lit("Made-up place").alias("province_state"), "country_region", "lat", "long", "report_date",
+        F.lit(7).cast("bigint").alias("value")).toPandas()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = [str(tmp_path / x) for x in ("panel", "state", "ckpt")]
+    here = F.col("sub_area") == "Made-up place"
+    rows.to_parquet(landing / "a.parquet", coerce_timestamps="us")
+    keep_panel_with_revisions(spark, folder, *paths, revisions_source=str(landing))
+    assert read_revised_panel(spark, paths[0]).where(here).count() == 1
+    later = rows.assign(revision_id=2, value=None).astype({"value": "Int64"})
+    later.to_parquet(landing / "b.parquet", coerce_timestamps="us")
+    keep_panel_with_revisions(spark, folder, *paths, revisions_source=str(landing))
+    assert read_revised_panel(spark, paths[0]).where(here).count() == 0
