@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from geopanel.llm import blocks, mixing
 from geopanel.sources.tables import read_table
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 FOLDS = 10
 WORD, NODE = 0, 1
 #: Stands for the end of a text; no UTF-8 text holds it.
