@@ -9,7 +9,6 @@ bounded by the block.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +70,7 @@ def _sorted_counts(keys: np.ndarray, learned: np.ndarray) -> list[tuple[np.ndarr
 
 def _count_block(table: pa.Table) -> pa.Table:
     """The distinct words and context nodes of a block, with their counts in its training texts."""
+    pa.default_memory_pool().release_unused()  # what the last block left, as workers are reused
     words_seen, grams_seen = [], []
     for batch in blocks.by_bytes(iter(table.combine_chunks().to_batches())):
         values, offsets = blocks.column_bytes(batch.column("text"))
@@ -98,6 +98,7 @@ def _sorted_part(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _learn_block(table: pa.Table) -> pa.Table:
     """Mixing weights and refinement counts learned from a block, as one row for each number."""
+    pa.default_memory_pool().release_unused()
     keys, own, totals = _sorted_part(table, NODE)
     grams, at = mixing.grams_of_nodes(keys)
     learned = own[at] > 0
@@ -142,6 +143,7 @@ def word_gains(values: np.ndarray, offsets: np.ndarray, words: blocks.Words, row
 
 def _score_block(texts: pa.Table, counts: pa.Table, mixer: mixing.Mixer, n_tokens: int, n_words: int,
                  id_type: pa.DataType) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     keys, _, totals = _sorted_part(counts, NODE)
     grams, _ = mixing.grams_of_nodes(keys)
     chances = mixing.log_chances(mixer, grams, keys, totals) / np.log(10)

@@ -28,22 +28,28 @@ RATE, BATCH, PASSES = 4.0, 4096, 3
 LIMIT = 8.0
 
 
-def node_keys(grams: np.ndarray) -> np.ndarray:
+def node_keys(grams: np.ndarray, predictors=range(len(CONTEXTS))) -> np.ndarray:
     """For grams of ``REACH`` + 1 bytes, the nodes on the way to the last byte: grams x predictors x 9."""
     grams = grams.astype(np.uint64)
     bits = (grams & np.uint64(255)) | np.uint64(256)
     steps = np.stack([bits >> np.uint64(8 - k) for k in range(9)], 1)
-    out = np.empty((len(grams), len(CONTEXTS), 9), np.uint64)
-    for p, mask in enumerate(CONTEXTS):
-        context = (grams >> np.uint64(8)) & np.uint64(mask)
-        out[:, p] = (np.uint64(p << 56) | context << np.uint64(9))[:, None] | steps
+    out = np.empty((len(grams), len(predictors), 9), np.uint64)
+    for k, p in enumerate(predictors):
+        context = (grams >> np.uint64(8)) & np.uint64(CONTEXTS[p])
+        out[:, k] = (np.uint64(p << 56) | context << np.uint64(9))[:, None] | steps
     return out
 
 
 def node_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All nodes of distinct grams, sorted, with the sums of their counts."""
-    keys, number = np.unique(node_keys(grams).ravel(), return_inverse=True)
-    return keys, np.bincount(number, np.repeat(counts, 9 * len(CONTEXTS)), len(keys)).astype(np.int64)
+    """All nodes of distinct grams, sorted, with the sums of their counts.
+
+    One predictor at a time, to bound memory; its number leads its nodes, so the whole stays sorted.
+    """
+    parts = []
+    for p in range(len(CONTEXTS)):
+        keys, number = np.unique(node_keys(grams, [p]).ravel(), return_inverse=True)
+        parts.append((keys, np.bincount(number, np.repeat(counts, 9), len(keys)).astype(np.int64)))
+    return np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
 
 
 def grams_of_nodes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +123,8 @@ def learn(grams: np.ndarray, counts: np.ndarray, keys: np.ndarray, totals: np.nd
 def log_chances(mixer: Mixer, grams: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For each gram the natural logarithm of the chance of its last byte after those before."""
     out = np.empty(len(grams))
-    for start in range(0, len(grams), 16 * BATCH):
-        part = slice(start, start + 16 * BATCH)
+    for start in range(0, len(grams), 2 * BATCH):
+        part = slice(start, start + 2 * BATCH)
         x, gates, bits = inputs(grams[part], keys, totals, 0)
         mixed = mix(mixer, x, gates)
         chance = 1 / (1 + np.exp(-mixed))
