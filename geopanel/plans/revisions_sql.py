@@ -56,6 +56,26 @@ FROM merged m LEFT JOIN (SELECT area_name, min(alias) AS alias FROM area_aliases
 WHERE source = 'revision' GROUP BY 1, 2
 """
 
+_SAME_CELL = " AND ".join(f"w.{k} IS NOT DISTINCT FROM k.{k}" for k in ("measure", *_KEYS, "report_date"))
+REVISION_SETTLING_SQL = _MERGED + f""",
+ages AS (SELECT CAST(unnest([1, 3, 7, 14, 30, 90]) AS INT) AS age_days),
+known AS (SELECT r.*, age_days FROM revs r, ages
+          WHERE epoch(fetched_at) < epoch(CAST(report_date + 1 + age_days AS TIMESTAMP))
+          QUALIFY row_number() OVER (PARTITION BY age_days, measure, province_state, country_region, lat, long, report_date
+                                     ORDER BY fetched_at DESC, revision_id DESC) = 1),
+states AS (SELECT w.measure, w.country_region, g.age_days, coalesce(w.value, c.v) AS final, coalesce(k.value, c.v) AS then_
+           FROM winners w CROSS JOIN ages g
+           LEFT JOIN feed_cells c ON c.measure = w.measure AND {_MATCH} AND c.date = w.report_date
+           LEFT JOIN known k ON k.age_days = g.age_days AND {_SAME_CELL})
+SELECT s.measure, coalesce(a.alias, s.country_region) AS area, s.age_days, count(*) AS n_revised,
+       count(*) FILTER (WHERE final IS DISTINCT FROM then_) AS n_open,
+       CAST(sum(coalesce(final, 0) - coalesce(then_, 0)) AS BIGINT) AS change_to_come,
+       1.0 - count(*) FILTER (WHERE final IS DISTINCT FROM then_) / count(*) AS share_settled
+FROM states s LEFT JOIN (SELECT area_name, min(alias) AS alias FROM area_aliases GROUP BY area_name) a
+  ON s.country_region = a.area_name
+GROUP BY 1, 2, 3
+"""
+
 LATE_REVISIONS_SQL = """
 SELECT revision_id, measure, province_state, country_region, report_date, fetched_at, value, lag_days FROM (
   SELECT *, CAST(floor((epoch(fetched_at) - epoch(CAST(report_date AS TIMESTAMP))) / 86400) AS INT) AS lag_days
