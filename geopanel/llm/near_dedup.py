@@ -46,6 +46,14 @@ def distinct_shingles(values: np.ndarray, offsets: np.ndarray, size: int) -> tup
     return shingles[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
+def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``distinct_shingles`` for the ``text`` column of a table, block by block, so only the sets grow with it."""
+    parts = [distinct_shingles(*blocks.column_bytes(b.column("text")), size)
+             for b in blocks.by_bytes(texts.select(["text"]).to_batches())]
+    counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    return np.concatenate([shingles for shingles, _ in parts]), np.concatenate([[0], np.cumsum(counts)])
+
+
 def registers_of(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row of registers for each set; all ranges must hold a shingle."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -195,9 +203,13 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
         ids = table.column("doc_id").to_numpy()
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             part = table.slice(a, b - a)
-            texts = part.column("text").combine_chunks()
-            shingles, bounds = distinct_shingles(*blocks.column_bytes(texts), size)
-            place = {d: k for k, d in enumerate(ids[a:b].tolist())}
+            shingles, bounds = shingle_sets(part, size)
+            partners = part.column("partners").combine_chunks()
+            left = np.repeat(np.arange(b - a), partners.value_lengths().to_numpy())
+            other, equal = (x.to_numpy() for x in partners.flatten().flatten())
+            by_id = np.argsort(ids[a:b])
+            right = by_id[np.searchsorted(ids[a:b], other, sorter=by_id)]
+            order = np.lexsort((right, left, -equal))
             root = list(range(b - a))
 
             def find(k: int) -> int:
@@ -205,9 +217,7 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
                     root[k] = k = root[root[k]]
                 return k
 
-            pairs = [(-p["equal"], k, place[p["id"]]) for k, own in enumerate(part.column("partners").to_pylist())
-                     for p in own]
-            for _, i, j in sorted(pairs):
+            for i, j in zip(left[order].tolist(), right[order].tolist()):
                 if find(i) == find(j):
                     continue
                 x, y = shingles[bounds[i]:bounds[i + 1]], shingles[bounds[j]:bounds[j + 1]]
