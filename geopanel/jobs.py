@@ -9,6 +9,7 @@
     python -m geopanel.jobs stream-panel --tables DIR --panel PATH --state PATH --checkpoint PATH [--continuous]
     python -m geopanel.jobs query NAME   (--tables DIR | --panel PATH) --out PATH
     python -m geopanel.jobs import-csv   --csv DIR --tables DIR
+    python -m geopanel.jobs report       [--csv DIR] --tables DIR --out PATH
 
 ``DIR`` holds the input tables as ``<name>.parquet``.  Every write replaces
 its target; the streams resume from their checkpoint.
@@ -21,7 +22,8 @@ import importlib
 
 from geopanel.session import get_session
 
-QUERY_MODULES = ("panel", "rollups", "rates", "rankings", "growth", "exploratory", "spatial", "revisions", "quality")
+QUERY_MODULES = ("panel", "rollups", "rates", "rankings", "growth", "exploratory", "spatial", "revisions", "quality",
+                 "report")
 
 
 def find_job(name: str):
@@ -57,6 +59,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "import-csv":
         from geopanel.sources.tables import import_csv
         import_csv(spark, args.csv, args.tables)
+    elif args.command == "report":
+        from geopanel.plans.report import publish_report
+        if args.csv:
+            from geopanel.sources.tables import import_csv
+            import_csv(spark, args.csv, args.tables)
+        publish_report(spark, args.tables, args.out)
     elif args.command == "long-counts":
         from geopanel.plans.panel import long_counts
         write_table(long_counts(spark, args.tables), args.out, ["measure", "date"], args.files_per_date)

@@ -60,10 +60,11 @@ def new_cases_top_areas(spark: SparkSession, folder: str, k: int = 6) -> DataFra
         "area", "date", "n_cases_per_day")
 
 
-def outcome_trajectories_of(daily: DataFrame, k: int = 6) -> DataFrame:
+def outcome_trajectories_of(daily: DataFrame, k: int = 6, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Outcome fractions of the top areas by cases, with the ``carried`` columns of ``daily``."""
     rows = _members(daily, top_areas_by_cases_of(daily, k))
     pr, pd_ = ratio("n_recovered", "n_cases"), ratio("n_deaths", "n_cases")
-    return rows.select("area", "date", "n_cases", "n_deaths", "n_recovered",
+    return rows.select("area", "date", *carried, "n_cases", "n_deaths", "n_recovered",
                        pr.alias("percent_recovered"), pd_.alias("percent_deaths"),
                        (F.lit(1.0) - pr - pd_).alias("percent_ongoing"))
 
@@ -85,9 +86,8 @@ def outcome_frames(spark: SparkSession, folder: str, steps_per_day: int = 4, k:
     is taken with one window over all of them.
     """
     daily = sum_measures(build_panel(spark, folder), ["area", "date", "day"])
-    traj = outcome_trajectories_of(daily, k).join(daily.select("area", "date", "day"), ["area", "date"])
-    frames = interpolate_series(traj, ["area"], "day", ["n_cases", "percent_recovered", "percent_deaths"],
-                                steps_per_day)
+    frames = interpolate_series(outcome_trajectories_of(daily, k, ("day",)), ["area"], "day",
+                                ["n_cases", "percent_recovered", "percent_deaths"], steps_per_day)
     everything = Window.partitionBy()
     lo, hi = F.min("n_cases").over(everything), F.max("n_cases").over(everything)
     sized = frames.withColumn("size", marker_size(F.col("n_cases"), lo, hi))
