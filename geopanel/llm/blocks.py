@@ -175,7 +175,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.bounds)
     h = words.hashes
     runs = np.zeros(len(h), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         runs[:len(h) - k] = runs[:len(h) - k] * _BASE + h[k:]
     keep = np.ones(len(h), bool)
     for k in range(1, size):  # the last size - 1 words of a text begin no full run
