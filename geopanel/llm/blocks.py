@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from geopanel.session import scratch_path
 
 BLOCK_BYTES = 2 << 20
+#: For operators whose arrays take many times the bytes of a block; Python workers keep that memory between tasks.
+SMALL_BLOCK_BYTES = 512 << 10
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return and space.
 WHITE = b" \t\n\x0b\x0c\r"
@@ -45,7 +47,7 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
     """base ** 0 ... base ** (n - 1) modulo 2 ** 64, kept between blocks."""
     table = _powers.get(int(base))
     if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES), base, np.uint64)
+        table = np.full((1 + n // SMALL_BLOCK_BYTES) * SMALL_BLOCK_BYTES, base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         _powers[int(base)] = table

@@ -73,7 +73,7 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, blocks.Words]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram and script counts of each language in this partition."""
     totals: dict[str, np.ndarray] = {}
-    for batch in blocks.by_bytes(batches):
+    for batch in blocks.by_bytes(batches, limit=blocks.SMALL_BLOCK_BYTES):
         values, words = _words(batch)
         if not len(words.starts):
             continue
@@ -184,7 +184,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
 def _identify(batches: Iterator[pa.RecordBatch], id_column: str, model: LanguageModel,
               penalty: float) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNDETERMINED], object)
-    for batch in blocks.by_bytes(batches):
+    for batch in blocks.by_bytes(batches, limit=blocks.SMALL_BLOCK_BYTES):
         values, words = _words(batch)
         n, n_langs = len(batch), len(model.languages)
         pred, score = np.full(n, n_langs), np.zeros(n)

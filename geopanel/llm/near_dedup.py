@@ -49,7 +49,7 @@ def distinct_shingles(values: np.ndarray, offsets: np.ndarray, size: int) -> tup
 def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """As ``distinct_shingles`` for the ``text`` column of a table, block by block, so only the sets grow with it."""
     parts = [distinct_shingles(*blocks.column_bytes(b.column("text")), size)
-             for b in blocks.by_bytes(texts.select(["text"]).to_batches())]
+             for b in blocks.by_bytes(texts.select(["text"]).to_batches(), limit=blocks.SMALL_BLOCK_BYTES)]
     counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
     return np.concatenate([shingles for shingles, _ in parts]), np.concatenate([[0], np.cumsum(counts)])
 
@@ -68,7 +68,7 @@ def registers_of(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks.by_bytes(batches):
+    for batch in blocks.by_bytes(batches, limit=blocks.SMALL_BLOCK_BYTES):
         shingles, bounds = distinct_shingles(*blocks.column_bytes(batch.column("text")), size)
         counts = np.diff(bounds)
         full = np.flatnonzero(counts)
