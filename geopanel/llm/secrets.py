@@ -22,7 +22,8 @@ from geopanel.sources.tables import read_table
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-KEY_LIKE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: A run may follow "=" directly, as values in settings and URL parameters do.
+KEY_LIKE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Every hex run and every key-like run holds this.
 LONG_RUN = r"[A-Za-z0-9+/_-]{20}"
 ASSIGN_LEAST = 6

@@ -7,9 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from geopanel.llm import (decontamination, exact_dedup, language_id, lm_scoring, near_dedup, packing, secrets)
+from geopanel.llm import (blocks, components, decontamination, encoding, exact_dedup, language_id, lm_scoring, near_dedup,
+                          packing, secrets)
 
 LONG = " ".join(f"w{i % 977}x{i % 13}" for i in range(6000))
 SCHEMA = "doc_id bigint, text string, lang string, digest string, n bigint"
@@ -160,8 +163,6 @@ def test_path_of_mixed_texts_is_the_best_one():
 
 
 def test_scores_count_all_training_words(spark, docs, empty):
-    from pyspark.sql import functions as F
-
     found = lm_scoring.score_texts(docs, F.col("doc_id") % 5 == 0, block_bytes=20_000).toPandas()
     counts = Counter()
     for i, t in enumerate(TEXTS):
@@ -188,3 +189,13 @@ def test_secrets(spark):
     assert found[101] == [("access", 0, 20), ("hex", 21, 45)]
     assert found[102] == found[103] == found[104] == []
     assert sum(found[k] == [("random", 7, 47)] for k in range(60)) >= 50
+
+
+def test_keys_directly_after_an_equals_sign(spark):
+    """All credentials here are made up for the test."""
+    keys = ["".join(random.Random(k).choices(secrets.UPPER + secrets.LOWER + secrets.DIGITS, k=40)) for k in range(60)]
+    names = ["SIGNING_KEY=", "AWS_SECRET_ACCESS_KEY=", "http://h.org/?page=2&sig="]
+    rows = [(k, names[k % 3] + key) for k, key in enumerate(keys)]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum(found[k] == [("random", len(names[k % 3]), len(names[k % 3]) + 40)] for k in range(60)) >= 50
