@@ -31,6 +31,14 @@ def test_marked_pages():
     assert html_text.page_blocks("") == ([], [])
 
 
+def test_hidden_elements_without_end_tag():
+    icon = '<a><svg class="icon" viewBox="0 0 1 1"/></a>'
+    for page in (f"{icon}<article><p>one</article>", f"{icon}<article><p>one</article><svg><text>x</text></svg>",
+                 "<svg><article><p>one</article>", "<canvas><article><p>one<object></article>",
+                 "<article><p>one<script>two</article>"):
+        assert html_text.page_blocks(page)[0] == ["one"]
+
+
 def test_repeated_runs_of_a_host_are_removed(spark):
     notice = "this site uses small files to remember what you like best"
     rows = [(k, f"http://h.org/{k}", f"<div><p>{notice}</p><p>page {k} tells its own story number {k}</p></div>") for k in range(5)]
