@@ -102,12 +102,24 @@ class WordEncoder:
         self.ends.append(self.ends[-1][-1] + np.cumsum(sizes))
 
     def encode(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a block in a row, and the offset of each text in them."""
+        """The ids of all texts of a block in a row, and the offset of each text in them.
+
+        Words are looked up in runs that the index can hold even if all are new,
+        so a single text may have any number of distinct words.
+        """
         if len(values) == 0:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         starts = word_starts(values, offsets)
         ends = np.append(starts[1:], len(values))
         hashes = blocks.span_hashes(values, starts, ends)
+        runs = [slice(k, k + MAX_WORDS) for k in range(0, len(starts), MAX_WORDS)]
+        ids, sizes = zip(*(self._look_up(values, starts[r], ends[r], hashes[r]) for r in runs))
+        out = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return np.concatenate(ids), out[np.searchsorted(starts, offsets)]
+
+    def _look_up(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                 hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of at most ``MAX_WORDS`` words in a row, and how many each word has."""
         numbers = self.index.find(hashes)
         if (numbers < 0).any():
             new, first = np.unique(hashes[numbers < 0], return_index=True)
@@ -115,9 +127,7 @@ class WordEncoder:
             if self.index.n + len(new) > MAX_WORDS:
                 self.clear()
                 new, first = np.unique(hashes, return_index=True)
-            if len(new) > MAX_WORDS:
-                raise ValueError("a block has more distinct words than the index holds")
-            data = values.tobytes()
+            data = values[:ends[-1]].tobytes()
             self.index.add(new)
             self._learn([data[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())])
             numbers = self.index.find(hashes)
@@ -125,8 +135,7 @@ class WordEncoder:
         self.ids, self.ends = [known], [stops]
         sizes = stops[numbers + 1] - stops[numbers]
         out = np.concatenate([[0], np.cumsum(sizes)])
-        ids = known[np.repeat(stops[numbers] - out[:-1], sizes) + np.arange(out[-1])]
-        return ids, out[np.searchsorted(starts, offsets)]
+        return known[np.repeat(stops[numbers] - out[:-1], sizes) + np.arange(out[-1])], sizes
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -119,6 +119,19 @@ def test_packing_returns_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_texts_with_more_words_than_the_index_holds(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(encoding, "MAX_WORDS", 50)
+    texts = ["a short one", LONG, "", TEXTS[0]]
+    with open(path, encoding="utf-8") as file:
+        ids, bounds = encoding.WordEncoder(file.read()).encode(*blocks.column_bytes(pa.array(texts)))
+    plain = Tokenizer.from_file(path)
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_cuts_cost_least():
     rng = random.Random(1)
     for _ in range(30):
