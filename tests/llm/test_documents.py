@@ -132,6 +132,11 @@ def test_texts_with_more_words_than_the_index_holds(monkeypatch):
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_state_of_many_links(spark):
+    links = spark.range(20_000_000).select(F.col("id").alias("u"), F.col("id").alias("v"))
+    assert components._state(links) == components._state(links) != components._state(links.where("u <> 7"))
+
+
 def test_cuts_cost_least():
     rng = random.Random(1)
     for _ in range(30):
