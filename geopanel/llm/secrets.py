@@ -139,15 +139,17 @@ def acceptance_cuts(candidates: DataFrame, rate: float) -> DataFrame:
 
     Random strings fill all bins evenly, so those above one half tell how many
     there are; what exceeds that number beyond a cut, by more than two standard
-    errors, is ordinary.  The lowest bin is always left out.
+    errors, is ordinary.  Up to four random strings can all lie below one half by
+    chance, so the error is never taken for less than that: a key that is alone in
+    its stratum counts as random wherever it lies.  The lowest bin is always left out.
     """
     counts = candidates.groupBy("stratum", "bin").count()
     totals = counts.groupBy("stratum").agg((2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("count")).otherwise(0))
                                             ).alias("n_random"))
     cuts = counts.select("stratum", F.col("bin").alias("cut")).distinct()
     beyond = cuts.join(counts, "stratum").where("bin >= cut").groupBy("stratum", "cut").agg(F.sum("count").alias("n"))
-    ordinary = F.col("n") - (1 - F.col("cut") / BINS) * F.col("n_random") - 2 * F.sqrt(2 * F.col("n_random"))
-    return (beyond.join(totals, "stratum").where((F.col("n_random") > 0) & (ordinary <= rate * F.col("n")))
+    ordinary = F.col("n") - (1 - F.col("cut") / BINS) * F.col("n_random") - 2 * F.sqrt(2 * F.col("n_random") + 4)
+    return (beyond.join(totals, "stratum").where(ordinary <= rate * F.col("n"))
             .where("cut > 0").groupBy("stratum").agg(F.min("cut").alias("cut")))
 
 

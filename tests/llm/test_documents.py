@@ -217,3 +217,12 @@ def test_keys_directly_after_an_equals_sign(spark):
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(
         spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert sum(found[k] == [("random", len(names[k % 3]), len(names[k % 3]) + 40)] for k in range(60)) >= 50
+
+
+def test_keys_alone_in_their_length_class(spark):
+    """All credentials here are made up for the test."""
+    rng = random.Random(1)
+    alphabets = [secrets.UPPER + "234567", secrets.UPPER + secrets.LOWER + secrets.DIGITS + "+/"]
+    keys = ["".join(rng.choices(a, k=24 << n)) for a in alphabets for n in range(7)]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(keys)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {k: [("random", 0, len(x))] for k, x in enumerate(keys)}
