@@ -48,6 +48,18 @@ def test_repeated_runs_of_a_host_are_removed(spark):
     assert found == {k: f"page {k} tells its own story number {k}" for k in range(5)} | {10: "", 11: "kept", 12: notice}
 
 
+def test_runs_are_counted_over_all_shards_of_a_host(spark):
+    notice = "this site uses small files to remember what you like best"
+    story = "page {0} tells its own story number {0} of many"
+    rows = [(k, f"http://h.org/{k}", (f"<p>{notice}</p>" if k % 10 == 0 else "") + f"<p>{story.format(k)}</p>") for k in range(40)]
+    rows += [(100 + k, f"http://h.org/copy{k}", f"<p>{story.format('x')}</p>") for k in range(3)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    want = {k: story.format(k) for k in range(40)} | {100 + k: story.format("x") for k in range(3)}
+    for shard_pages in (2, 1000):
+        found = html_text.extract_text(pages, shard_pages=shard_pages).collect()
+        assert len(found) == len(rows) and {r.page_id: r.text for r in found} == want
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Insults and texts are made up for the test."""
     rng = np.random.default_rng(3)
