@@ -134,6 +134,15 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values))[starts])
 
 
+def span_texts(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte ranges as a string column."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32).tobytes()),
+                                       pa.py_buffer(values[at].tobytes()))
+
+
 class HashIndex:
     """Numbers distinct 64-bit hashes in the order they are added, in tables of fixed size."""
 
