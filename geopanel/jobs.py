@@ -23,7 +23,7 @@ import importlib
 from geopanel.session import get_session
 
 QUERY_MODULES = ("panel", "rollups", "rates", "rankings", "growth", "exploratory", "spatial", "revisions", "quality",
-                 "report")
+                 "report", "spread")
 
 
 def find_job(name: str):
