@@ -24,11 +24,13 @@ def keep_active_groups(df: DataFrame, keys: list[str], measure: str | Column,
     """Keep every row of the groups whose ``measure`` sums above 0.
 
     Used on roll-ups (one row per group and date), so a window partition
-    holds at most one row per date.
+    holds at most one row per date.  Totals are rounded to nine places first:
+    rates are fractions, and whether a sum that is really 0 comes out as 0 or a
+    trace above depends on the order of rows.
     """
     m = F.col(measure) if isinstance(measure, str) else measure
     total = F.sum(m).over(Window.partitionBy(*keys))
-    return df.withColumn(name, total).where(F.col(name) > 0).drop(name)
+    return df.withColumn(name, total).where(F.round(name, 9) > 0).drop(name)
 
 
 def latest_per_group(df: DataFrame, keys: list[str], order: str = "date") -> DataFrame:

@@ -1,13 +1,17 @@
-"""How each area's counts develop: growth, a short forecast, and how outcomes trail cases."""
+"""How each area's counts develop: growth and its phases, reproduction number, a short forecast, and how outcomes trail cases."""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio, sum0
+from geopanel.operators.curves import gamma_quantile, renewal, smoothed_forecast, steady_phases
 from geopanel.plans.panel import build_panel
 from geopanel.plans.rollups import area_daily_totals
 
@@ -28,27 +32,81 @@ def area_case_growth(spark: SparkSession, folder: str, days: int = 7) -> DataFra
     return grown.withColumn("rank", F.when(F.col("growth_factor").isNotNull(), rank))
 
 
-def case_forecast(spark: SparkSession, folder: str, horizon: int = 14, level_dates: int = 7) -> DataFrame:
+def case_forecast(spark: SparkSession, folder: str, horizon: int = 14) -> DataFrame:
     """Daily new cases of every area for the next ``horizon`` days, and a backtest on the last known ones.
 
-    The forecast carries on the mean of the area's last ``level_dates`` dates,
-    and is never below 0.  Backtest rows use only dates before the tested span.
+    Each area's series is smoothed with a damped trend, after backlogs and
+    corrections are limited to what is usual around them; settings that foretold the
+    area's earlier weeks better count more.  Backtest rows use only dates before the tested span.
     """
-    daily = area_daily_totals(spark, folder).select("area", "date", "n_cases_per_day")
-    last = daily.select(F.max("date")).scalar()
-    dated = daily.withColumn("tested", F.date_sub(last, horizon - 1)).withColumn("last", last)
-    history = dated.withColumn("kind", F.explode(F.when(
-        F.col("date") < F.col("tested"), F.array(F.lit("forecast"), F.lit("backtest"))).otherwise(F.array(F.lit("forecast")))))
-    recent = F.row_number().over(Window.partitionBy("area", "kind").orderBy(F.desc("date")))
-    levels = (history.withColumn("_recent", recent).where(F.col("_recent") <= level_dates)
-              .groupBy("area", "kind", "last")
-              .agg(F.greatest(F.avg("n_cases_per_day"), F.lit(0.0)).alias("predicted")))
-    ahead = levels.where("kind = 'forecast'").select(
-        "area", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date"), "kind",
-        "predicted", F.lit(None).cast("double").alias("actual"))
-    known = dated.where(F.col("date") >= F.col("tested")).select("area", "date", F.col("n_cases_per_day").alias("actual"))
-    tested = levels.where("kind = 'backtest'").join(known, "area").select("area", "date", "kind", "predicted", "actual")
-    return ahead.unionByName(tested)
+    daily = area_daily_totals(spark, folder).select("area", "date", F.round("n_cases_per_day", 9).alias("new"))
+    dated = daily.withColumn("last", F.unix_date(daily.select(F.max("date")).scalar()))
+
+    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
+        day, last = pd.to_datetime(rows.date).to_numpy().astype("datetime64[D]").astype(int), int(rows["last"].iloc[0])
+        series = np.full(last - day.min() + 1, np.nan)
+        series[day - day.min()] = rows.new
+        ahead = np.arange(last + 1, last + horizon + 1)
+        out = [(d, "forecast", p, None) for d, p in zip(ahead, smoothed_forecast(series, horizon))]
+        if day.min() <= last - horizon:
+            tested = smoothed_forecast(series[:-horizon], horizon)
+            out += [(d, "backtest", p, a) for d, p, a in zip(ahead - horizon, tested, series[-horizon:]) if not np.isnan(a)]
+        return pd.DataFrame([(rows.area.iloc[0], np.datetime64(int(d), "D").item(), *r) for d, *r in out],
+                            columns=["area", "date", "kind", "predicted", "actual"])
+
+    return dated.groupBy("area").applyInPandas(forecast, "area string, date date, kind string, predicted double, actual double")
+
+
+def growth_phases(spark: SparkSession, folder: str, penalty: float = 1.0, least_dates: int = 7) -> DataFrame:
+    """Each area's cumulative cases split into phases of steady exponential growth, with their doubling times.
+
+    The logarithm of the counts is cut where straight lines fit best; every phase
+    costs ``penalty`` and has ``least_dates`` dates at least.  Areas with fewer dates
+    with cases are left out.
+    """
+    panel = build_panel(spark, folder)
+    series = panel.groupBy("area", "date", "day").agg(F.sum("n_cases").alias("n_cases")).where(F.col("n_cases") > 0)
+
+    def phases(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day")
+        found = steady_phases(rows.day.to_numpy(float), np.log(rows.n_cases.to_numpy(float)), least_dates, penalty) \
+            if len(rows) >= least_dates else []
+        return pd.DataFrame([(rows.area.iloc[0], k + 1, rows.date.iloc[i], rows.date.iloc[j - 1], j - i, m, c,
+                              np.log(2) / m if m > 0 else None) for k, (i, j, m, c) in enumerate(found)],
+                            columns=["area", "phase", "start_date", "end_date", "n_dates", "m", "c", "doubling_days"])
+
+    return series.groupBy("area").applyInPandas(
+        phases, "area string, phase int, start_date date, end_date date, n_dates bigint, m double, c double, doubling_days double")
+
+
+def serial_interval(days: int = 21, scale: float = 2.5) -> list[float]:
+    """Shares of infections that happen 1, 2, ... days after the infecting case, proportional to s exp(-s / scale)."""
+    parts = [s * math.exp(-s / scale) for s in range(1, days + 1)]
+    return [p / sum(parts) for p in parts]
+
+
+def reproduction_number(spark: SparkSession, folder: str, weights: list[float] | None = None) -> DataFrame:
+    """How many people each case infects, per area and date, with a 95 % range.
+
+    New cases of seven days are compared with the infection pressure of earlier
+    cases, weighted by the serial interval (``weights``, from one day on).  Negative
+    days count as 0, and a day without a row takes the next one's value.
+    """
+    shares = np.array(weights or serial_interval())
+    daily = area_daily_totals(spark, folder).select("area", "date", F.round("n_cases_per_day", 9).alias("new"))
+
+    def numbers(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        day = pd.to_datetime(rows.date).to_numpy().astype("datetime64[D]").astype(int)
+        new, pressure = renewal(day, rows.new.to_numpy(float), shares)
+        under_pressure = np.where(pressure > 0, pressure, np.nan)
+        r, low, high = (np.where(v < 1e-9, 0.0, v) for v in (
+            new / under_pressure, gamma_quantile(0.025, new) / under_pressure, gamma_quantile(0.975, new + 1) / under_pressure))
+        return pd.DataFrame({"area": rows.area, "date": rows.date, "new_cases": new, "pressure": pressure, "r": r, "r_low": low, "r_high": high})
+
+    found = daily.groupBy("area").applyInPandas(
+        numbers, "area string, date date, new_cases double, pressure double, r double, r_low double, r_high double")
+    return found.select("area", "date", "new_cases", "pressure", *[F.nanvl(c, F.lit(None)).alias(c) for c in ("r", "r_low", "r_high")])
 
 
 def outcome_lag_by_area(spark: SparkSession, folder: str, max_lag: int = 30, least_dates: int = 30) -> DataFrame:

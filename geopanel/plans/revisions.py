@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geopanel.functions.columns import ratio
 from geopanel.operators.cells import collapse_rows, count_value, location_rows
 from geopanel.operators.panel import assemble_panel, recode_labels
 from geopanel.operators.revisions import (CELL, apply_revisions, lag_days, latest_revisions,
                                           revision_rows, unknown_locations)
 from geopanel.plans.panel import cells_of_feeds
 from geopanel.sources.feeds import KEY_COLUMNS, dates_literal
-from geopanel.sources.sinks import write_table
+from geopanel.sources.sinks import staged, write_table
 from geopanel.sources.tables import read_aliases, read_feeds, read_revisions
 
 LONG_COLUMNS = ["measure", "sub_area", "area", "lat", "long", "date"]
@@ -85,6 +86,68 @@ def revision_settling(spark: SparkSession, folder: str, ages: tuple[int, ...] =
                  (F.lit(1.0) - still_open / n).alias("share_settled")))
 
 
+def _deltas_by_age(spark: SparkSession, folder: str, as_of: Column, oldest: int) -> DataFrame:
+    """What corrections had changed in each area's counts of a date when it was so many days old.
+
+    Returns ``measure, area, date, age_days, delta, n_new`` (cells that no feed has)
+    for ages up to ``oldest`` before ``as_of``.  A correction counts from the first
+    midnight after it came until that after the next one for the same cell.
+    """
+    day = F.unix_date("date").cast("bigint")
+    rows = revision_rows(read_revisions(spark, folder)).where(
+        (F.unix_seconds("fetched_at") < F.unix_date(as_of).cast("bigint") * 86400) & (F.col("date") < as_of))
+    known_at = F.greatest(F.floor(F.unix_seconds("fetched_at") / 86400) - day, F.lit(0))
+    later = Window.partitionBy(*CELL).orderBy("fetched_at", "revision_id")
+    last_age = F.least(F.datediff(as_of, "date") - 1, F.lit(oldest))
+    held = rows.withColumn("from_age", known_at).withColumn("until", F.coalesce(F.lead("from_age").over(later) - 1, last_age))
+    held = held.withColumn("until", F.least("until", last_age)).where("from_age <= until AND value IS NOT NULL")
+    feeds = read_feeds(spark, folder)
+    located, dates = location_rows(feeds)
+    own = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in feeds])
+    text = F.get(own, (F.array_position(dates_literal(dates), F.col("date")) - 1).cast("int"))
+    cells = held.join(located, [held[k].eqNullSafe(located[k]) for k in KEY_COLUMNS], "left").select(
+        "measure", held["country_region"].alias("area"), "date", (F.col("value") - F.coalesce(count_value(text), F.lit(0))).alias("delta"),
+        count_value(text).isNull().cast("int").alias("new"), F.explode(F.sequence(F.col("from_age").cast("int"), F.col("until").cast("int"))).alias("age_days"))
+    return cells.groupBy("measure", "area", "date", "age_days").agg(F.sum("delta").alias("delta"), F.sum("new").alias("n_new"))
+
+
+def count_nowcast(spark: SparkSession, folder: str, as_of: str | None = None, settled: int = 90) -> DataFrame:
+    """What each area's newest counts will probably become once corrections are in, with a range.
+
+    Dates at least ``settled`` days old tell by which factor counts of each age still
+    grew.  ``as_of`` is a day, by default that after the latest count; nothing
+    that came later is used.  The range holds the factors of nine in ten old dates.
+    """
+    cells = cells_of_feeds(read_feeds(spark, folder), "integer")
+    sums = staged(cells.groupBy("measure", F.col("country_region").alias("area"), "date").agg(
+        F.sum("value").alias("total"), F.count("*").alias("n")), "feed-sums")
+    latest = sums.agg(F.date_add(F.max("date"), 1)).first()[0]
+    now = F.lit(as_of or latest).cast("date")
+    deltas = staged(_deltas_by_age(spark, folder, now, settled), "corrections-by-age")
+    sums = sums.where(F.col("date") < now)
+    age = F.datediff(now, "date") - 1
+    every_age = F.explode(F.sequence(F.lit(0), F.lit(settled))).alias("age_days")
+    old = (sums.where(age >= settled).select("measure", "date", every_age, F.col("total").alias("count"))
+           .unionByName(deltas.where(age >= settled).select("measure", "date", "age_days", F.col("delta").alias("count")))
+           .groupBy("measure", "date", "age_days").agg(F.sum("count").alias("then")))
+    final = old.where(F.col("age_days") == settled).select("measure", "date", F.col("then").alias("final"))
+    by_date = old.join(final, ["measure", "date"], "left").withColumn("final", F.coalesce("final", F.lit(0)))
+    ranked = (by_date.where("then <> 0").groupBy("measure", "age_days")
+              .agg(F.sort_array(F.collect_list(F.col("final") / F.col("then"))).alias("single")))
+    at = {name: F.element_at("single", F.greatest(F.ceil(F.size("single") * part / 100), F.lit(1)).cast("int")).alias(name)
+          for name, part in (("low", F.lit(5)), ("high", F.lit(95)))}
+    factors = (by_date.groupBy("measure", "age_days").agg(ratio(F.sum("final"), F.sum("then")).alias("factor"))
+               .join(ranked.select("measure", "age_days", *at.values()), ["measure", "age_days"], "left"))
+    young = (sums.where(age < settled).select("measure", "area", "date", F.col("total").alias("count"), "n")
+             .unionByName(deltas.where((age < settled) & (F.col("age_days") == age))
+                          .select("measure", "area", "date", F.col("delta").alias("count"), F.col("n_new").alias("n"))))
+    named = recode_labels(young, read_aliases(spark, folder)).groupBy("measure", "area", "date").agg(
+        F.sum("count").alias("known_count"), F.sum("n").alias("n")).where("n > 0").withColumn("age_days", age.cast("int"))
+    return named.join(factors, ["measure", "age_days"], "left").select(
+        "measure", "area", "date", "age_days", "known_count", (F.col("known_count") * F.col("factor")).alias("expected_count"),
+        (F.col("known_count") * F.col("low")).alias("low"), (F.col("known_count") * F.col("high")).alias("high"))
+
+
 def late_revisions(spark: SparkSession, folder: str, threshold: int = 14) -> DataFrame:
     """Corrections fetched more than ``threshold`` whole days after the day they revise."""
     revs = read_revisions(spark, folder).dropDuplicates(["revision_id"])

@@ -90,3 +90,31 @@ FROM winners
 """
 
 STREAM_PANEL_WITH_REVISIONS_SQL = PANEL_WITH_REVISIONS_SQL
+
+#: Every revised cell at every age of up to 90 days; cells never revised keep their feed's count.
+COUNT_NOWCAST_SQL = _MERGED + f""",
+today AS (SELECT max(date) + 1 AS d FROM feed_cells),
+r AS (SELECT revs.* FROM revs, today WHERE epoch(fetched_at) < epoch(CAST(d AS TIMESTAMP)) AND report_date < d),
+w AS (SELECT DISTINCT measure, {', '.join(_KEYS)}, report_date FROM r),
+g AS (SELECT CAST(unnest(range(91)) AS INT) AS age),
+k AS (SELECT r.*, age FROM r, g WHERE epoch(fetched_at) < epoch(CAST(report_date + 1 + age AS TIMESTAMP))
+      QUALIFY row_number() OVER (PARTITION BY age, measure, province_state, country_region, lat, long, report_date
+                                 ORDER BY fetched_at DESC, revision_id DESC) = 1),
+s AS (SELECT c.measure, c.country_region, c.date, g.age, c.v AS v FROM feed_cells c
+      ANTI JOIN w ON c.measure = w.measure AND {_MATCH} AND c.date = w.report_date CROSS JOIN g
+      UNION ALL
+      SELECT w.measure, w.country_region, w.report_date, g.age, coalesce(k.value, c.v) FROM w CROSS JOIN g
+      LEFT JOIN feed_cells c ON c.measure = w.measure AND {_MATCH} AND c.date = w.report_date
+      LEFT JOIN k ON k.age = g.age AND {_SAME_CELL}),
+old AS (SELECT measure, date, age, coalesce(sum(v), 0) AS n FROM s, today WHERE d - date - 1 >= 90 GROUP BY ALL),
+f AS (SELECT o.measure, o.age, CAST(sum(z.n) AS DOUBLE) / nullif(sum(o.n), 0) AS factor,
+             list_sort(list(CAST(z.n AS DOUBLE) / o.n) FILTER (WHERE o.n <> 0)) AS each
+      FROM old o JOIN old z ON o.measure = z.measure AND o.date = z.date AND z.age = 90 GROUP BY ALL),
+young AS (SELECT measure, coalesce(alias, country_region) AS area, date, age AS age_days, CAST(sum(v) AS BIGINT) AS known_count
+          FROM s JOIN today ON age = d - date - 1 AND age < 90
+          LEFT JOIN (SELECT area_name, min(alias) AS alias FROM area_aliases GROUP BY area_name) ON country_region = area_name
+          GROUP BY ALL HAVING count(v) > 0)
+SELECT y.measure, area, date, age_days, known_count, known_count * factor AS expected_count,
+       known_count * each[CAST(ceil(len(each) * 5 / 100) AS INT)] AS low, known_count * each[CAST(ceil(len(each) * 95 / 100) AS INT)] AS high
+FROM young y LEFT JOIN f ON f.measure = y.measure AND f.age = y.age_days
+"""

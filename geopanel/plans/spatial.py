@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,3 +133,32 @@ def latest_case_markers(spark: SparkSession, folder: str) -> DataFrame:
                           marker_radius(F.col("n_cases"), 5).alias("radius"),
                           scale_min_max(F.col("n_cases"), lo, hi).alias("intensity"))
             .orderBy(F.desc("n_cases"), "area", "sub_area", "lat", "long"))
+
+
+def marker_pyramid(spark: SparkSession, folder: str, deepest: int = 18) -> DataFrame:
+    """Markers for a zoomable map of the latest counts: in each cell of each zoom level, locations are one marker.
+
+    Cells are quarters of quarters of the usual square map tiles.  Locations are summed
+    in the cells of the deepest zoom first; those sums alone go into the levels
+    above.  A marker stands at the mean place of its cases.
+    """
+    latest = latest_snapshot(build_panel(spark, folder)).where("lat IS NOT NULL AND long IS NOT NULL")
+    east = F.pmod(F.col("long") + 180, F.lit(360.0)) - 180
+    phi = F.radians(F.greatest(F.least(F.col("lat"), F.lit(85.0511)), F.lit(-85.0511)))
+    n = F.lit(float(2 ** (deepest + 2)))
+    x = F.floor(n * (F.col("east") + 180) / 360)
+    y = F.floor(n * (1 - F.log(F.tan(phi) + 1 / F.cos(phi)) / math.pi) / 2)
+    cases = F.coalesce("n_cases", F.lit(0))
+    weight = F.greatest(cases, F.lit(0))
+    sums = {"n_locations": F.lit(1), "n_cases": cases, "n_deaths": F.coalesce("n_deaths", F.lit(0)), "weight": weight,
+            "lat_cases": F.col("lat") * weight, "long_cases": F.col("east") * weight, "lat_all": F.col("lat"), "long_all": F.col("east")}
+    finest = latest.withColumn("east", east).groupBy(x.alias("x"), F.greatest(F.least(y, n - 1), F.lit(0)).cast("bigint").alias("y")).agg(
+        *[F.sum(c).alias(name) for name, c in sums.items()])
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    up = F.pow(F.lit(2.0), F.lit(deepest) - F.col("zoom"))
+    merged = levels.groupBy("zoom", F.floor(F.col("x") / up).alias("cell_x"), F.floor(F.col("y") / up).alias("cell_y")).agg(
+        *[F.sum(name).alias(name) for name in sums])
+    place = [F.when(F.col("weight") > 0, F.col(f"{c}_cases") / F.col("weight")).otherwise(F.col(f"{c}_all") / F.col("n_locations")).alias(c)
+             for c in ("lat", "long")]
+    return merged.select("zoom", "cell_x", "cell_y", *place, "n_locations", "n_cases", "n_deaths",
+                         marker_radius(F.greatest("n_cases", F.lit(0)), 5).alias("radius"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from geopanel.plans.panel_sql import PANEL_CTE_SQL
 from geopanel.plans.rollups_sql import BASE
 
 
@@ -126,3 +127,19 @@ SELECT date, CAST(n_cases AS DOUBLE) AS n_cases, com_lat, com_long, sqrt(n_cases
        lead(com_long) OVER w AS next_com_long
 FROM p WINDOW w AS (ORDER BY date) ORDER BY date
 """
+
+
+MARKER_PYRAMID_SQL = PANEL_CTE_SQL.rstrip() + """,
+l AS (SELECT *, (long + 180) - 360 * floor((long + 180) / 360) - 180 AS east, coalesce(n_cases, 0) AS c, greatest(coalesce(n_cases, 0), 0) AS w,
+             radians(greatest(least(lat, 85.0511), -85.0511)) AS phi
+      FROM panel WHERE date = (SELECT max(date) FROM panel) AND lat IS NOT NULL AND long IS NOT NULL),
+z AS (SELECT CAST(unnest(range(19)) AS INT) AS zoom),
+t AS (SELECT *, pow(2, zoom + 2) AS n FROM l CROSS JOIN z)
+SELECT zoom, CAST(floor(n * (east + 180) / 360) AS BIGINT) AS cell_x,
+       CAST(greatest(least(floor(n * (1 - ln(tan(phi) + 1 / cos(phi)) / pi()) / 2), n - 1), 0) AS BIGINT) AS cell_y,
+       CASE WHEN sum(w) > 0 THEN sum(lat * w) / sum(w) ELSE avg(lat) END AS lat,
+       CASE WHEN sum(w) > 0 THEN sum(east * w) / sum(w) ELSE avg(east) END AS long,
+       count(*) AS n_locations, CAST(sum(c) AS BIGINT) AS n_cases, CAST(sum(coalesce(n_deaths, 0)) AS BIGINT) AS n_deaths,
+       sqrt(greatest(sum(c), 0)) / 5 AS radius
+FROM t GROUP BY zoom, cell_x, cell_y
+"""

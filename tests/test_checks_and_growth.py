@@ -55,13 +55,14 @@ def test_cells_of_differing_rows_are_checked_too(spark, folder):
                     ("Bad", "fractional_count"): (1, 1, DAYS[2]), ("Bad", "unreadable_count"): (1, 1, DAYS[1])}
 
 
-def test_forecast_continues_the_last_level(spark, folder):
+def test_forecast_stays_near_the_known_level(spark, folder):
+    """20 new cases a day, and 10 on the last days, which the backtest must not know."""
     rows = case_forecast(spark, folder).where("area = 'New'").collect()
     ahead = {r.date: r for r in rows if r.kind == "forecast"}
     assert sorted(ahead) == [DAYS[-1] + dt.timedelta(k) for k in range(1, 15)]
-    assert {r.actual for r in ahead.values()} == {None} and {r.predicted for r in ahead.values()} == {10.0}
+    assert {r.actual for r in ahead.values()} == {None} and all(5 < r.predicted < 20 for r in ahead.values())
     tested = {r.date: r for r in rows if r.kind == "backtest"}
-    assert sorted(tested) == DAYS[-14:] and {r.predicted for r in tested.values()} == {20.0}
+    assert sorted(tested) == DAYS[-14:] and all(19 < r.predicted < 23 for r in tested.values())
     assert tested[DAYS[-1]].actual == 10.0
 
 
