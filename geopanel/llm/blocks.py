@@ -8,6 +8,7 @@ and not by rows, so that memory stays bounded when some texts are long.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,6 +62,21 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def free_memory() -> None:
+    """Give memory back to the machine: Python workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def then_free(work, *tables: pa.Table) -> pa.Table:
+    """What ``work`` makes of a block, once everything else it took is given back."""
+    out = work(*tables)
+    free_memory()
+    return out
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its row offsets; NULL is an empty text."""
     if column.null_count:

@@ -21,7 +21,7 @@ from geopanel.llm import blocks
 COMMON_SHARE = 2000
 SHORTEST_GRAM = 2
 START, END = "\x02", "\x03"
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: Letters, once bytes that follow anything but 0xC3 are taken out: A-Z, a-z and U+00C0 to U+00FF.
@@ -46,6 +46,7 @@ def _count_words(batches, least_letters: int):
         first = long[first]
         texts = blocks.span_texts(blocks.LOWER[values], words.starts[first], words.ends[first])
         yield pa.record_batch({"word": texts, "n": pa.array(n)})
+    blocks.free_memory()
 
 
 def count_words(docs: DataFrame, least_letters: int = 6, least: int = 5) -> DataFrame:
