@@ -24,7 +24,7 @@ from geopanel.sources.tables import read_table
 
 BLOCK_BYTES = 16 << 20
 #: Texts are cut into words so many bytes at a time.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 #: A beginning with more suffixes than this takes in its next word.
 GROUP_SUFFIXES = 1 << 20
 LONGEST = 5
@@ -67,63 +67,74 @@ def _parts(table: pa.Table):
 
 
 def _count_block(table: pa.Table, n_groups: int) -> pa.Table:
-    """The different words and pairs of a block with their counts; a language counts as often as its words."""
-    pa.default_memory_pool().release_unused()
-    parts = [(np.concatenate([keys, langs]), pair_keys(keys)[pieces[1:] == pieces[:-1]] if len(keys) else keys)
-             for *_, keys, pieces, langs in _parts(table)]
-    out = []
-    for kind, found in enumerate(zip(*parts)):
-        keys, n = np.unique(np.concatenate(found), return_counts=True)
-        groups, data = _packed(keys % np.uint64(n_groups), [keys, n])
-        out.append(pa.table({"kind": pa.repeat(pa.scalar(kind, pa.int32()), len(data)), "group": pa.array(groups.astype(np.int64)),
-                             "block": pa.repeat(table.column("block")[0], len(data)), "data": pa.array(data, pa.binary())}))
-    return pa.concat_tables(out)
+    """The different words and pairs of a block with their counts; a language counts as often as its words.
+
+    Words are given with their language's key and their text.
+    """
+    words_seen, pairs_seen = [], []
+    for _, values, words, keys, pieces, langs in _parts(table):
+        found, first, n = np.unique(keys, return_index=True, return_counts=True)
+        spoken, n_spoken = np.unique(langs, return_counts=True)
+        texts = blocks.span_texts(blocks.LOWER[values], words.starts[first], words.ends[first])
+        words_seen += [(found, n, langs[first], texts), (spoken, n_spoken, spoken, pa.array([""] * len(spoken), pa.string()))]
+        pairs_seen.append(pair_keys(keys)[pieces[1:] == pieces[:-1]] if len(keys) else keys)
+    keys, n, langs = (np.concatenate([w[k] for w in words_seen]) for k in range(3))
+    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    groups = found % np.uint64(n_groups)
+    texts = pa.concat_arrays([w[3] for w in words_seen]).take(pa.array(first[np.argsort(groups, kind="stable")]))
+    numbers, data = _packed(groups, [found, np.bincount(place, n, len(found)), langs[first]])
+    bounds = np.append(0, np.cumsum([len(d) // 24 for d in data])).astype(np.int32)
+    pairs, n = np.unique(np.concatenate(pairs_seen), return_counts=True)
+    pair_numbers, pair_data = _packed(pairs % np.uint64(n_groups), [pairs, n])
+    kinds = np.repeat(np.array([WORD, PAIR], np.int32), [len(data), len(pair_data)])
+    lists = pa.concat_arrays([pa.ListArray.from_arrays(bounds, texts), pa.nulls(len(pair_data), pa.list_(pa.string()))])
+    return pa.table({"kind": pa.array(kinds), "group": pa.array(np.concatenate([numbers, pair_numbers]).astype(np.int64)),
+                     "block": pa.repeat(table.column("block")[0], len(kinds)), "data": pa.array(data + pair_data, pa.binary()), "texts": lists})
 
 
 def _frequent(table: pa.Table, least: int) -> pa.Table:
     """Sums over all blocks: one row of frequent words, or for each block its own frequent pairs."""
-    pa.default_memory_pool().release_unused()
-    kind, parts = table.column("kind")[0].as_py(), _unpacked(table.column("data"), 2)
-    keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    kind = table.column("kind")[0].as_py()
+    parts = _unpacked(table.column("data"), 3 if kind == WORD else 2)
+    keys, first, place = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
     sums = np.bincount(place, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.uint64)
-    keys, sums = keys[sums >= least], sums[sums >= least]
-    data, owners = [np.stack([keys, sums]).tobytes()], [None]
-    if kind == PAIR:
+    often = sums >= least
+    keys, sums, first = keys[often], sums[often], first[often]
+    if kind == WORD:
+        langs = np.concatenate([p[2] for p in parts])[first]
+        texts = pa.concat_arrays([c.flatten() for c in table.column("texts").chunks]).take(pa.array(first))
+        data, owners = [np.stack([keys, sums, langs]).tobytes()], pa.array([None], pa.int64())
+        lists = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
+    else:
         own = [np.isin(keys, p[0], assume_unique=True) for p in parts]
         data, owners = [np.stack([keys[o], sums[o]]).tobytes() for o in own], table.column("block")
-    return pa.table({"kind": pa.array([kind] * len(data), pa.int32()), "block": pa.array(owners, pa.int64()) if kind == WORD else owners,
-                     "data": pa.array(data, pa.binary())})
+        lists = pa.nulls(len(data), pa.list_(pa.string()))
+    return pa.table({"kind": pa.array([kind] * len(data), pa.int32()), "block": owners, "data": pa.array(data, pa.binary()), "texts": lists})
 
 
 def _word_counts(batches):
     for batch in batches:
-        for keys, n in _unpacked(batch.column("data"), 2):
-            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(n.view(np.int64))})
+        keys, n, langs = np.concatenate([np.zeros((3, 0), np.uint64), *_unpacked(batch.column("data"), 3)], 1).view(np.int64)
+        yield pa.record_batch({"key": pa.array(keys), "n": pa.array(n), "lang_key": pa.array(langs), "word": batch.column("texts").flatten()})
 
 
 def _suffixes(table: pa.Table, frequent: pa.Table, longest: int, n_groups: int, group_suffixes: int) -> pa.Table:
-    """The different runs of frequent pairs that begin at each word, up to ``longest`` words, and the words in them.
+    """The different runs of frequent pairs that begin at each word, up to ``longest`` words.
 
     A run's beginning has two words, and one more for each pair in a row that is
     too frequent for a group; a beginning occurs at most as often as its last pair.
     """
-    pa.default_memory_pool().release_unused()
     known, sums = np.concatenate([np.zeros((2, 0), np.uint64), *_unpacked(frequent.column("data"), 2)], 1)
     order = np.argsort(known)
     known, large = known[order], sums[order] > group_suffixes
-    runs_seen, spelled = [], []
-    for batch, values, words, keys, pieces, _ in _parts(table) if len(known) else ():
+    runs_seen = []
+    for *_, keys, pieces, _ in _parts(table) if len(known) else ():
         if len(keys) < 2:
             continue
         pairs = pair_keys(keys)
         at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
         goes_on = (known[at] == pairs) & (pieces[1:] == pieces[:-1])
         starts, spare = np.flatnonzero(goes_on), np.zeros(longest, bool)
-        used, first = np.unique(keys[np.unique(np.concatenate([starts, starts + 1]))], return_index=True)
-        first = np.unique(np.concatenate([starts, starts + 1]))[first]
-        spelled.append(pa.table({
-            "key": pa.array(used.view(np.int64)), "lang": batch.column("lang").take(pa.array(words.row_of_word()[first])),
-            "word": blocks.span_texts(blocks.LOWER[values], words.starts[first], words.ends[first])}))
         splits = np.append(goes_on & large[at], spare)
         goes_on, keys = np.append(goes_on, spare), np.append(keys, spare.astype(np.uint64))
         runs = np.zeros((longest + 1, len(starts)), np.uint64)
@@ -135,17 +146,15 @@ def _suffixes(table: pa.Table, frequent: pa.Table, longest: int, n_groups: int,
             runs[-1] += splitting
             splitting &= going & splits[starts + k - 1]
         runs_seen.append(pa.table({str(k): pa.array(r) for k, r in enumerate(runs)}))
-    none = {"key": pa.int64(), "lang": pa.string(), "word": pa.string(), "group": pa.int64(), "data": pa.binary()}
     if not runs_seen:
-        return pa.table({c: pa.array([], t) for c, t in none.items()})
+        return pa.table({"group": pa.array([], pa.int64()), "data": pa.array([], pa.binary())})
     tallied = pa.concat_tables(runs_seen).group_by([str(k) for k in range(longest + 1)]).aggregate([([], "count_all")])
     columns = [tallied.column(k).to_numpy() for k in range(longest + 2)]
     beginning = np.zeros(len(tallied), np.uint64)
     for k in range(longest):
         beginning = np.where(columns[longest] > k, blocks.mix(beginning * _PAIR + columns[k]), beginning)
     groups, data = _packed(beginning % np.uint64(n_groups), columns)
-    packed = pa.table({"group": pa.array(groups.astype(np.int64)), "data": pa.array(data, pa.binary())})
-    return pa.concat_tables([packed, *spelled], promote_options="default").select(list(none))
+    return pa.table({"group": pa.array(groups.astype(np.int64)), "data": pa.array(data, pa.binary())})
 
 
 def _phrases(table: pa.Table, longest: int, least: int) -> pa.Table:
@@ -154,7 +163,6 @@ def _phrases(table: pa.Table, longest: int, least: int) -> pa.Table:
     Phrases shorter than their suffixes' beginning go on in other groups: their
     counts are parts, and given however small they are.
     """
-    pa.default_memory_pool().release_unused()
     rows = np.concatenate(_unpacked(table.column("data"), longest + 2), 1)
     rows = rows[:, np.lexsort(rows[:longest][::-1])]
     new, out = np.zeros(rows.shape[1], bool), []
@@ -173,28 +181,28 @@ def _phrases(table: pa.Table, longest: int, least: int) -> pa.Table:
 
 
 def count_phrases(texts: DataFrame, least: int, longest: int, group_suffixes: int = GROUP_SUFFIXES,
-                  block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
     """Counts of words and phrases of up to ``longest`` words that occur ``least`` times in ``texts (lang, text)``.
 
-    Returns ``key, n`` of frequent words and of languages (all their words),
-    ``words, n`` of phrases of two words or more, as arrays of keys, and ``key, lang,
-    word`` of the words in them.  Keys are 64-bit hashes of word and language.
+    Returns ``key, n, lang_key, word`` of frequent words, and of languages as the sum
+    of all their words, and ``words, n`` of phrases of two words or more, as arrays of
+    keys.  Keys are 64-bit hashes of word and language.
     """
     n_blocks = int(1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
     rows = blocks.staged(texts.select("lang", "text", F.xxhash64("lang").alias("lang_key"),
                                       F.floor(F.rand() * n_blocks).alias("block")), "texts-in-blocks")
     merged = blocks.staged(
-        rows.groupBy("block").applyInArrow(lambda t: _count_block(t, n_blocks), "kind int, group bigint, block bigint, data binary")
-        .groupBy("kind", "group").applyInArrow(lambda t: _frequent(t, least), "kind int, block bigint, data binary"), "frequent")
-    words = merged.where(F.col("kind") == WORD).select("data").mapInArrow(_word_counts, "key bigint, n bigint")
-    suffixes = blocks.staged(rows.groupBy("block").cogroup(merged.where(F.col("kind") == PAIR).groupBy("block")).applyInArrow(
-        lambda t, known: _suffixes(t, known, longest, n_blocks, group_suffixes),
-        "key bigint, lang string, word string, group bigint, data binary"), "suffixes")
-    phrases = (suffixes.where("data IS NOT NULL").select("group", "data").groupBy("group")
-               .applyInArrow(lambda t: _phrases(t, longest, least), "words array<bigint>, n bigint")
+        rows.groupBy("block").applyInArrow(lambda t: blocks.then_free(lambda b: _count_block(b, n_blocks), t), "kind int, group bigint, block bigint, data binary, texts array<string>")
+        .groupBy("kind", "group").applyInArrow(lambda t: blocks.then_free(lambda g: _frequent(g, least), t), "kind int, block bigint, data binary, texts array<string>"), "frequent")
+    words = merged.where(F.col("kind") == WORD).select("data", "texts").mapInArrow(
+        _word_counts, "key bigint, n bigint, lang_key bigint, word string")
+    suffixes = blocks.staged(rows.groupBy("block").cogroup(merged.where(F.col("kind") == PAIR).select("block", "data").groupBy("block")).applyInArrow(
+        lambda t, known: blocks.then_free(lambda b, k: _suffixes(b, k, longest, n_blocks, group_suffixes), t, known),
+        "group bigint, data binary"), "suffixes")
+    phrases = (suffixes.groupBy("group")
+               .applyInArrow(lambda t: blocks.then_free(lambda g: _phrases(g, longest, least), t), "words array<bigint>, n bigint")
                .groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    spelled = suffixes.where("key IS NOT NULL").groupBy("key").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
-    return words, phrases, spelled
+    return words, phrases
 
 
 def _parts_of(words: Column, least_size: int) -> Column:
@@ -219,22 +227,23 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = LONGEST,
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    words, phrases, names = count_phrases(texts, least, longest, **limits)
+    words, phrases = count_phrases(texts, least, longest, **limits)
     phrases = blocks.staged(phrases, "phrases")
     counts = phrases.unionByName(words.select(F.array("key").alias("words"), "n"))
     covered = (phrases.where(F.size("words") > 2).select(F.explode(_parts_of(F.col("words"), 2)).alias("words"), "n")
                .groupBy("words").agg(F.max("n").alias("longer")))
     alone = phrases.join(covered, "words", "left").where(F.coalesce(F.col("longer") < F.col("n"), F.lit(True)))
 
-    spelled = (alone.select("words", F.posexplode("words").alias("place", "key")).join(names, "key")
-               .groupBy("words").agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("w"))
-               .select("words", "lang", F.xxhash64("lang").alias("key"), F.array_join("w.word", " ").alias("phrase")))
+    spelled = (alone.select("words", F.posexplode("words").alias("place", "key")).join(words.drop("n"), "key")
+               .groupBy("words").agg(F.min("lang_key").alias("key"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("w"))
+               .select("words", "key", F.array_join("w.word", " ").alias("phrase")))
     cuts = alone.select("words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     left = counts.select(F.col("words").alias("first"), F.col("n").alias("l"))
     right = counts.select(F.col("words").alias("rest"), F.col("n").alias("r"))
     cut = (cuts.withColumn("first", F.slice("words", F.lit(1), F.col("k")))
            .withColumn("rest", F.slice("words", F.col("k") + 1, F.size("words") - F.col("k")))
-           .join(left, "first").join(right, "rest").join(spelled, "words").join(words.withColumnRenamed("n", "total"), "key"))
+           .join(left, "first").join(right, "rest").join(spelled, "words").join(words.select("key", F.col("n").alias("total")), "key")
+           .join(texts.select("lang", F.xxhash64("lang").alias("key")).distinct(), "key"))
     # Products of counts pass 64 bits; decimals hold them exactly.
     exact = cut.withColumn("score", F.expr(
         "(CAST(a AS DECIMAL(19, 0)) * 1000 * CAST(total AS DECIMAL(14, 0))) div (CAST(l AS DECIMAL(19, 0)) * CAST(r AS DECIMAL(19, 0)))"))
