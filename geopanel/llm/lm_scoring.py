@@ -70,7 +70,6 @@ def _sorted_counts(keys: np.ndarray, learned: np.ndarray) -> list[tuple[np.ndarr
 
 def _count_block(table: pa.Table) -> pa.Table:
     """The distinct words and context nodes of a block, with their counts in its training texts."""
-    pa.default_memory_pool().release_unused()  # what the last block left, as workers are reused
     words_seen, grams_seen = [], []
     for batch in blocks.by_bytes(iter(table.combine_chunks().to_batches())):
         values, offsets = blocks.column_bytes(batch.column("text"))
@@ -98,7 +97,6 @@ def _sorted_part(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _learn_block(table: pa.Table) -> pa.Table:
     """Mixing weights and refinement counts learned from a block, as one row for each number."""
-    pa.default_memory_pool().release_unused()
     keys, own, totals = _sorted_part(table, NODE)
     grams, at = mixing.grams_of_nodes(keys)
     learned = own[at] > 0
@@ -143,7 +141,6 @@ def word_gains(values: np.ndarray, offsets: np.ndarray, words: blocks.Words, row
 
 def _score_block(texts: pa.Table, counts: pa.Table, mixer: mixing.Mixer, n_tokens: int, n_words: int,
                  id_type: pa.DataType) -> pa.Table:
-    pa.default_memory_pool().release_unused()
     keys, _, totals = _sorted_part(counts, NODE)
     grams, _ = mixing.grams_of_nodes(keys)
     chances = mixing.log_chances(mixer, grams, keys, totals) / np.log(10)
@@ -187,7 +184,8 @@ def score_texts(docs: DataFrame, held_out, block_bytes: int = BLOCK_BYTES) -> Da
     rows = docs.select("doc_id", text.alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     n_blocks = 1 + int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("bigint"))
-    counted = rows.groupBy("block").applyInArrow(_count_block, "block bigint, kind int, key bigint, n bigint")
+    counted = rows.groupBy("block").applyInArrow(
+        lambda t: blocks.then_free(_count_block, t), "block bigint, kind int, key bigint, n bigint")
     same = Window.partitionBy("kind", "key")
     counts = blocks.staged(counted.select(
         "*", F.sum("n").over(same).alias("total"), (F.min("block").over(same) == F.col("block")).alias("first")), "counts")
@@ -195,11 +193,12 @@ def score_texts(docs: DataFrame, held_out, block_bytes: int = BLOCK_BYTES) -> Da
         F.sum("n"), F.count(F.when(F.col("first") & (F.col("total") > 0), 1))).first()
     n_tokens, n_words = int(sums[0] or 0), int(sums[1] or 0)
     nodes = counts.where(F.col("kind") == NODE).select("block", "kind", "key", "n", "total")
-    mixer = _mixer(nodes.groupBy("block").applyInArrow(_learn_block, "place bigint, value double"))
+    mixer = _mixer(nodes.groupBy("block").applyInArrow(
+        lambda t: blocks.then_free(_learn_block, t), "place bigint, value double"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     id_type = {"int": pa.int32(), "string": pa.string()}.get(kind, pa.int64())
     return rows.groupBy("block").cogroup(counts.drop("first").groupBy("block")).applyInArrow(
-        lambda texts, own: _score_block(texts, own, mixer, n_tokens, n_words, id_type),
+        lambda texts, own: blocks.then_free(lambda t, o: _score_block(t, o, mixer, n_tokens, n_words, id_type), texts, own),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double,"
         " score double, bits_per_byte double")
 
