@@ -26,13 +26,16 @@ END_BYTE = 0xFF
 #: The hash of the token after the last word of each text.
 END_TOKEN = np.uint64(1)
 
-#: How far words are guessed whole, and not byte by byte.
-WORD_CHANCE = 0.4
-#: Chances that a whole word is all in lower case, or has only a capital first letter.
-CASE_CHANCES = (0.85, 0.15)
+#: Shares of a word's chance that come from guessing it whole, and not byte by byte.  A text's chance is the mean over these.
+WHOLE_SHARES = (0.1, 0.3, 0.5, 0.7, 0.9)
+#: Chances that a whole word is all in lower case, or has only a capital first letter: within a sentence, and at its start.
+CASE_CHANCES = np.array([(0.96, 0.04), (0.2, 0.8)])
+#: Bytes after which a sentence starts, the end of the text before included.
+SENTENCE_ENDS = np.zeros(256, bool)
+SENTENCE_ENDS[[*b".!?", END_BYTE]] = True
 #: Chances of the byte after a whole word: a space, a line feed, the end of the text.
 STOP_CHANCES = np.zeros(256)
-STOP_CHANCES[[32, 10, END_BYTE]] = 0.92, 0.05, 0.03
+STOP_CHANCES[[32, 10, END_BYTE]] = 0.96, 0.03, 0.01
 
 
 def text_grams(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,26 +120,35 @@ def _mixer(numbers: DataFrame) -> mixing.Mixer:
                         values[a + b:a + 2 * b].reshape(fresh.seen.shape))
 
 
-def word_gains(values: np.ndarray, offsets: np.ndarray, words: blocks.Words, rows: np.ndarray, by_byte: np.ndarray,
+def text_gains(values: np.ndarray, offsets: np.ndarray, words: blocks.Words, rows: np.ndarray, by_byte: np.ndarray,
                shares: np.ndarray) -> np.ndarray:
-    """What is added to each word's log10 probability by guessing whole words too.
-
-    A word and the byte after it are one event.  ``WORD_CHANCE`` of its probability
-    is the word's share of all training tokens times the chances of its shape:
-    lower case or a capital, and what ends it.  The rest is that of its bytes.
+    """What is added to each text's log10 probability by guessing whole words too.
+
+    A word and the byte after it are one event; white space and ends that follow
+    no word are events of their own, which only bytes can guess.  As a whole, a
+    word's chance is its share of all training tokens times the chances of its
+    shape: lower case or a capital, and what ends it.  How much of the chance
+    comes from whole words is unknown, so the text's chance is the mean over
+    ``WHOLE_SHARES``.  All chances of what can follow add up to 1 at most.
     """
-    if not len(rows):
-        return np.zeros(0)
-    ends_text = words.ends == offsets[rows + 1]
-    after = np.where(ends_text, END_BYTE, np.append(values, 0)[words.ends])
-    upper = np.concatenate([[0], np.cumsum((values >= 65) & (values <= 90))])
-    capitals = upper[words.ends] - upper[words.starts]
-    first = upper[words.starts + 1] - upper[words.starts]
-    case = np.where(capitals == 0, CASE_CHANCES[0], np.where(capitals == first, CASE_CHANCES[1], 0.0))
-    as_bytes = by_byte[words.ends + rows + 1] - by_byte[words.starts + rows]
-    with np.errstate(divide="ignore"):
-        as_word = np.log(WORD_CHANCE * shares * case * STOP_CHANCES[after])
-    return np.logaddexp(as_bytes * np.log(10) + np.log(1 - WORD_CHANCE), as_word) / np.log(10) - as_bytes
+    white = np.concatenate([[0], np.cumsum(~blocks.NOT_WHITE[values])])[offsets]
+    alone = np.diff(white) + 1 - np.diff(words.bounds)
+    as_bytes = as_word = np.zeros(0)
+    if len(rows):
+        after = np.where(words.ends == offsets[rows + 1], END_BYTE, np.append(values, 0)[words.ends])
+        upper = np.concatenate([[0], np.cumsum((values >= 65) & (values <= 90))])
+        capitals = upper[words.ends] - upper[words.starts]
+        first = upper[words.starts + 1] - upper[words.starts]
+        last_byte = np.append(END_BYTE, values[words.ends[:-1] - 1])
+        last_byte[words.bounds[:-1][np.diff(words.bounds) > 0]] = END_BYTE
+        lower, capital = CASE_CHANCES[SENTENCE_ENDS[last_byte].astype(int)].T
+        case = np.where(capitals == 0, lower, np.where(capitals == first, capital, 0.0))
+        as_bytes = (by_byte[words.ends + rows + 1] - by_byte[words.starts + rows]) * np.log(10)
+        with np.errstate(divide="ignore"):
+            as_word = np.log(shares * case * STOP_CHANCES[after])
+    gains = [np.bincount(rows, np.logaddexp(as_bytes + np.log(1 - w), as_word + np.log(w)) - as_bytes, len(alone))
+             + alone * np.log(1 - w) for w in WHOLE_SHARES]
+    return (np.logaddexp.reduce(gains) - np.log(len(gains))) / np.log(10)
 
 
 def _score_block(texts: pa.Table, counts: pa.Table, mixer: mixing.Mixer, n_tokens: int, n_words: int,
@@ -158,8 +170,7 @@ def _score_block(texts: pa.Table, counts: pa.Table, mixer: mixing.Mixer, n_token
         found, bounds = text_grams(values, offsets)
         by_byte = np.concatenate([[0.0], np.cumsum(chances[by_gram.find(blocks.mix(found))])])
         n = len(batch)
-        score = np.diff(by_byte[bounds]) + np.bincount(
-            rows, word_gains(values, offsets, own, rows, by_byte, seen[number] / max(n_tokens, 1)), n)
+        score = np.diff(by_byte[bounds]) + text_gains(values, offsets, own, rows, by_byte, seen[number] / max(n_tokens, 1))
         out.append(pa.table({
             "doc_id": batch.column("doc_id").cast(id_type), "held_out": batch.column("held_out"),
             "n_tokens": pa.array(np.diff(own.bounds) + 1),
@@ -175,7 +186,7 @@ def score_texts(docs: DataFrame, held_out, block_bytes: int = BLOCK_BYTES) -> Da
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score, bits_per_byte``.  ``score`` is the model's log10 probability of the
-    text, from its bytes and its whole words; ``base_score`` that of its words and end as single
+    text, from its bytes and its whole words, so all texts' chances add up to 1 at most; ``base_score`` that of its words and end as single
     draws with smoothed counts.  NULL texts are empty: one end.  A NULL
     ``held_out`` (from a NULL id) means the row is learned from.  Repeated rows
     are learned and scored each.  Words are counted by 64-bit hashes.

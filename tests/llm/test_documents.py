@@ -1,5 +1,6 @@
 """Text operators against brute-force versions, on small documents made up here."""
 
+import itertools
 import os
 import random
 import re
@@ -195,6 +196,16 @@ def test_scores_count_all_training_words(spark, docs, empty):
     assert lm_scoring.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_chances_of_all_short_texts(spark):
+    """The chances of every text over three characters add up to 1 at most."""
+    short = ["".join(t) for n in range(7) for t in itertools.product("aB ", repeat=n)]
+    learned = ["a B", "a a", "B a", "a", "aB", "a B a", ""] * 40
+    rows = [(k, t) for k, t in enumerate(short)] + [(-1 - k, t) for k, t in enumerate(learned)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = lm_scoring.score_texts(docs, F.col("doc_id") >= 0).where("held_out").toPandas()
+    assert len(found) == len(short) and 0.25 < (10 ** found.score).sum() <= 1
+
+
 def test_secrets(spark):
     """All credentials here are made up for the test."""
     keys = ["".join(random.Random(k).choices(secrets.UPPER + secrets.LOWER + secrets.DIGITS, k=40)) for k in range(60)]
