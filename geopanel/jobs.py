@@ -3,6 +3,7 @@
     python -m geopanel.jobs build-panel  --tables DIR --out PATH [--files-per-date N]
     python -m geopanel.jobs build-revised-panel --tables DIR --out PATH [--files-per-date N]
     python -m geopanel.jobs long-counts  --tables DIR --out PATH
+    python -m geopanel.jobs count-history --tables DIR --out PATH
     python -m geopanel.jobs merge-revisions --tables DIR --out PATH [--unknown PATH]
     python -m geopanel.jobs quality      --tables DIR --report PATH --quarantine PATH
     python -m geopanel.jobs stream-revisions --tables DIR --state PATH --checkpoint PATH [--continuous]
@@ -23,7 +24,7 @@ import importlib
 from geopanel.session import get_session
 
 QUERY_MODULES = ("panel", "rollups", "rates", "rankings", "growth", "exploratory", "spatial", "revisions", "quality",
-                 "report", "spread")
+                 "report", "spread", "surveillance")
 
 
 def find_job(name: str):
@@ -68,6 +69,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "long-counts":
         from geopanel.plans.panel import long_counts
         write_table(long_counts(spark, args.tables), args.out, ["measure", "date"], args.files_per_date)
+    elif args.command == "count-history":
+        from geopanel.plans.revisions import count_history
+        write_table(count_history(spark, args.tables), args.out, ["measure", "date"], args.files_per_date)
     elif args.command == "merge-revisions":
         from geopanel.plans.revisions import merge_revisions_into
         n = merge_revisions_into(spark, args.tables, args.out, args.unknown)

@@ -151,3 +151,14 @@ def renewal(dates: np.ndarray, new: np.ndarray, weights: np.ndarray, span: int =
     def last_days(x: np.ndarray) -> np.ndarray:
         return sliding_window_view(np.concatenate([np.zeros(span - 1), x]), span).sum(1)[at]
     return last_days(filled), last_days(pressure)
+
+
+def moving_median(day: np.ndarray, values: np.ndarray, reach: int, step: int = 1) -> np.ndarray:
+    """For each of the ascending days, the median over rows at most ``reach`` days away, and a multiple of ``step`` days."""
+    low, high = np.searchsorted(day, day - reach, "left"), np.searchsorted(day, day + reach, "right")
+    at = low[:, None] + np.arange((high - low).max(initial=1))
+    inside = at < high[:, None]
+    at = np.minimum(at, len(day) - 1)
+    inside &= (day[at] - day[:, None]) % step == 0
+    ordered, n, row = np.sort(np.where(inside, values[at], np.inf), 1), inside.sum(1), np.arange(len(day))
+    return (ordered[row, (n - 1) // 2] + ordered[row, n // 2]) / 2

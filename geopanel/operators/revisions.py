@@ -8,7 +8,7 @@ current correction without a value withdraws nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.sources.feeds import KEY_COLUMNS
@@ -74,6 +74,36 @@ def apply_revisions(cells: DataFrame, winners: DataFrame) -> DataFrame:
         F.when(revised, F.col("rev_id")).alias("revision_id"), "feed_value")
 
 
+def count_versions(cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every value that a cell had, with the time from which and until which it was current.
+
+    ``cells`` are typed feed cells, ``rows`` the output of :func:`revision_rows`.
+    Of corrections fetched at the same moment the largest id holds.  One without a
+    value brings the feed's count back, or leaves the cell without one.
+    ``valid_from`` is NULL for the feed's own count before any correction changed
+    it, ``valid_to`` for what still holds.
+
+    As in :func:`apply_revisions`, only the corrections are shuffled.
+    """
+    n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    feed = cells.select(*CELL, F.lit(None).cast("timestamp").alias("valid_from"), F.col("value").cast("bigint").alias("feed_value"),
+                        F.lit(None).cast("bigint").alias("rev_value"), F.lit(None).cast("bigint").alias("rev_id"))
+    fetched = (rows.groupBy(*CELL, "fetched_at").agg(F.max(F.struct("revision_id", "value")).alias("_w"))
+               .select(*CELL, F.col("fetched_at").alias("valid_from"), F.lit(None).cast("bigint").alias("feed_value"),
+                       F.col("_w.value").cast("bigint").alias("rev_value"), F.col("_w.revision_id").alias("rev_id"))
+               .repartition(n, *KEY_COLUMNS))
+    by_time = Window.partitionBy(*CELL).orderBy(F.asc_nulls_first("valid_from"))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    revised = F.col("rev_value").isNotNull()
+    states = feed.unionByName(fetched).select(
+        *CELL, "valid_from", F.coalesce("rev_value", F.first("feed_value", ignorenulls=True).over(so_far)).alias("value"),
+        F.when(revised, "revision").otherwise("feed").alias("source"), F.when(revised, F.col("rev_id")).alias("revision_id"))
+    as_before = (F.col("value").eqNullSafe(F.lag("value").over(by_time))
+                 & F.col("revision_id").eqNullSafe(F.lag("revision_id").over(by_time)))
+    changes = states.withColumn("same", as_before).where(~F.col("same")).drop("same")
+    return changes.withColumn("valid_to", F.lead("valid_from").over(by_time)).where(F.col("value").isNotNull())
+
+
 def unknown_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Corrections whose location is in none of the feeds (NULL equals NULL)."""
     cond = [rows[k].eqNullSafe(locations[k]) for k in KEY_COLUMNS]

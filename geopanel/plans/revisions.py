@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geopanel.functions.columns import ratio
 from geopanel.operators.cells import collapse_rows, count_value, location_rows
 from geopanel.operators.panel import assemble_panel, recode_labels
-from geopanel.operators.revisions import (CELL, apply_revisions, lag_days, latest_revisions,
+from geopanel.operators.revisions import (CELL, apply_revisions, count_versions, lag_days, latest_revisions,
                                           revision_rows, unknown_locations)
 from geopanel.plans.panel import cells_of_feeds
 from geopanel.sources.feeds import KEY_COLUMNS, dates_literal
@@ -40,6 +40,12 @@ def apply_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*_located(merged), "value", "source", "revision_id")
 
 
+def count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every count with the time it was current, to reproduce reports of any past moment."""
+    versions = count_versions(cells_of_feeds(read_feeds(spark, folder), "integer"), revision_rows(read_revisions(spark, folder)))
+    return versions.select(*_located(versions), "valid_from", "valid_to", "value", "source", "revision_id")
+
+
 def panel_with_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The panel rebuilt from the revised counts: rates and totals use revised numbers."""
     merged = revised_cells(spark, folder).select("measure", *KEY_COLUMNS, "date", "value")

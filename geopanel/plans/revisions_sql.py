@@ -41,6 +41,26 @@ SELECT measure, province_state AS sub_area, country_region AS area, lat, long, d
 FROM merged
 """
 
+#: The count at every moment at which a correction of the cell came, and before the first one.
+COUNT_HISTORY_SQL = _MERGED + f""",
+moments AS (
+  SELECT measure, {', '.join(_KEYS)}, date, NULL AS moment, NULL AS value, NULL AS revision_id FROM feed_cells
+  UNION ALL
+  SELECT measure, {', '.join(_KEYS)}, report_date, fetched_at, value, revision_id FROM revs
+  QUALIFY row_number() OVER (PARTITION BY measure, {', '.join(_KEYS)}, report_date, fetched_at ORDER BY revision_id DESC) = 1),
+states AS (
+  SELECT w.*, coalesce(w.value, c.v) AS now_value, CASE WHEN w.value IS NOT NULL THEN w.revision_id END AS now_id
+  FROM moments w LEFT JOIN feed_cells c ON c.measure = w.measure AND {_MATCH} AND c.date = w.date),
+changes AS (
+  SELECT * FROM states
+  WINDOW cell AS (PARTITION BY measure, {', '.join(_KEYS)}, date ORDER BY moment NULLS FIRST)
+  QUALIFY now_value IS DISTINCT FROM lag(now_value) OVER cell OR now_id IS DISTINCT FROM lag(now_id) OVER cell),
+spans AS (SELECT *, lead(moment) OVER (PARTITION BY measure, {', '.join(_KEYS)}, date ORDER BY moment NULLS FIRST) AS until FROM changes)
+SELECT measure, province_state AS sub_area, country_region AS area, lat, long, date, moment AS valid_from, until AS valid_to,
+       now_value AS value, CASE WHEN now_id IS NULL THEN 'feed' ELSE 'revision' END AS source, now_id AS revision_id
+FROM spans WHERE now_value IS NOT NULL
+"""
+
 PANEL_WITH_REVISIONS_SQL = _MERGED + """,
 rconf AS (SELECT province_state, country_region, lat, long, date, CAST(value AS DOUBLE) AS v FROM merged WHERE measure = 'confirmed'),
 rdead AS (SELECT province_state, country_region, lat, long, date, CAST(value AS DOUBLE) AS v FROM merged WHERE measure = 'deaths'),
