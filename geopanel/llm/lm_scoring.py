@@ -55,12 +55,6 @@ def text_grams(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return grams[keep], np.arange(n_texts + 1) + offsets
 
 
-def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum counts by key."""
-    keys, number = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(number, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-
 def _sorted_counts(keys: np.ndarray, learned: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct keys with their occurrences in training texts; those of other texts count 0."""
     out = []
@@ -74,7 +68,7 @@ def _sorted_counts(keys: np.ndarray, learned: np.ndarray) -> list[tuple[np.ndarr
 def _count_block(table: pa.Table) -> pa.Table:
     """The distinct words and context nodes of a block, with their counts in its training texts."""
     words_seen, grams_seen = [], []
-    for batch in blocks.by_bytes(iter(table.combine_chunks().to_batches())):
+    for batch in blocks.by_bytes(iter(table.combine_chunks().to_batches()), limit=blocks.SMALL_BLOCK_BYTES):
         values, offsets = blocks.column_bytes(batch.column("text"))
         learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         words = blocks.words_of(values, offsets, blocks.NOT_WHITE)
@@ -82,7 +76,7 @@ def _count_block(table: pa.Table) -> pa.Table:
         words_seen.append((np.array([END_TOKEN]), np.array([int(learned.sum())])))
         grams, bounds = text_grams(values, offsets)
         grams_seen += _sorted_counts(grams, np.repeat(learned, np.diff(bounds)))
-    parts = [(WORD, *_tally(words_seen)), (NODE, *mixing.node_counts(*_tally(grams_seen)))]
+    parts = [(WORD, *mixing.tally(words_seen)), (NODE, *mixing.node_counts(*mixing.tally(grams_seen)))]
     block = table.column("block")[0].as_py()
     return pa.table({
         "block": pa.array(np.full(sum(len(p[1]) for p in parts), block, np.int64)),
@@ -163,7 +157,7 @@ def _score_block(texts: pa.Table, counts: pa.Table, mixer: mixing.Mixer, n_token
     by_gram.add(blocks.mix(grams))
     by_word.add(words)
     out = []
-    for batch in blocks.by_bytes(iter(texts.combine_chunks().to_batches())):
+    for batch in blocks.by_bytes(iter(texts.combine_chunks().to_batches()), limit=blocks.SMALL_BLOCK_BYTES):
         values, offsets = blocks.column_bytes(batch.column("text"))
         own = blocks.words_of(values, offsets, blocks.NOT_WHITE)
         number, rows = by_word.find(own.hashes), own.row_of_word()

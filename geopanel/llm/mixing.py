@@ -24,6 +24,7 @@ N_INPUTS = len(CONTEXTS) + 1
 N_GATES = 8 * 6
 N_LEVELS = 33
 PRIOR = 0.4
+GRAMS_AT_ONCE = 1 << 16
 RATE, BATCH, PASSES = 4.0, 4096, 3
 LIMIT = 8.0
 
@@ -40,16 +41,23 @@ def node_keys(grams: np.ndarray, predictors=range(len(CONTEXTS))) -> np.ndarray:
     return out
 
 
+def tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum counts by key; the keys come out sorted."""
+    keys, number = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(number, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
 def node_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All nodes of distinct grams, sorted, with the sums of their counts.
+    """All nodes of distinct sorted grams, sorted, with the sums of their counts.
 
-    One predictor at a time, to bound memory; its number leads its nodes, so the whole stays sorted.
+    One predictor and some grams at a time, to bound memory.  A predictor's number
+    leads its nodes, so the whole stays sorted.
     """
-    parts = []
+    every = []
     for p in range(len(CONTEXTS)):
-        keys, number = np.unique(node_keys(grams, [p]).ravel(), return_inverse=True)
-        parts.append((keys, np.bincount(number, np.repeat(counts, 9), len(keys)).astype(np.int64)))
-    return np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
+        cuts = [slice(k, k + GRAMS_AT_ONCE) for k in range(0, len(grams), GRAMS_AT_ONCE)]
+        every.append(tally([tally([(node_keys(grams[c], [p]).ravel(), np.repeat(counts[c], 9))]) for c in cuts]))
+    return np.concatenate([k for k, _ in every]), np.concatenate([n for _, n in every])
 
 
 def grams_of_nodes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
