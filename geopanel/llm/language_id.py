@@ -34,6 +34,15 @@ N_SCRIPTS = 14
 #: A language is written in a script if at least this share of its words is.
 SCRIPT_SHARE = 0.01
 
+def _letter_scripts() -> np.ndarray:
+    """The script of each code point up to 0xFFFF that is a letter, else 0: the ranges hold signs and digits too."""
+    table = np.zeros(1 << 16, np.int8)
+    for low, high, script in SCRIPT_RANGES:
+        table[low:high + 1] = [script * chr(point).isalpha() for point in range(low, high + 1)]
+    return table
+
+
+_SCRIPTS = _letter_scripts()
 _LETTERS = np.zeros(256, bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
 #: Lower-case letters; everything that isn't part of a word is one blank.
@@ -47,9 +56,7 @@ def word_scripts(values: np.ndarray, words: blocks.Words) -> np.ndarray:
     b = [values[np.minimum(lead + k, len(values) - 1)].astype(np.int32) for k in range(3)]
     points = np.where(b[0] < 0xE0, (b[0] & 31) << 6 | b[1] & 63, (b[0] & 15) << 12 | (b[1] & 63) << 6 | b[2] & 63)
     points[b[0] >= 0xF0] = 0
-    lows, highs, kinds = map(np.array, zip(*SCRIPT_RANGES))
-    at = np.maximum(np.searchsorted(lows, points, "right") - 1, 0)
-    script[lead] = np.where((points >= lows[at]) & (points <= highs[at]), kinds[at], 0)
+    script[lead] = _SCRIPTS[points]
     return np.maximum.reduceat(script, words.starts) if len(words.starts) else script[:0]
 
 
