@@ -21,7 +21,6 @@ from geopanel.sources.tables import read_table
 #: The regression is fitted on at most this many labelled rows, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 LEAST_EVIDENCE = 6.0
-MAX_FEATURES = 4096
 
 
 @dataclass
@@ -62,7 +61,7 @@ def marker_words(rows: np.ndarray, words: np.ndarray, positive: np.ndarray, leas
     share = positive.mean()
     z = (inside - total * share) / np.sqrt(total * share * (1 - share) + 1e-9)
     chosen = np.flatnonzero((np.abs(z) >= least) & (total >= 5))
-    return names[chosen[np.argsort(-np.abs(z[chosen]), kind="stable")][:MAX_FEATURES]]
+    return names[chosen]
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_features: int,
@@ -133,7 +132,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
 
 def _grade(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[pa.RecordBatch]:
-    index = blocks.HashIndex(bits=16)
+    index = blocks.HashIndex(bits=max(16, len(model.features).bit_length() + 1))
     index.add(model.features)
     n = max(len(model.features), 1)
     for batch in blocks.by_bytes(batches):
