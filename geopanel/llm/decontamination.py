@@ -139,8 +139,14 @@ def verbatim_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, id
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + int(total // test_bytes)
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, doc_words bigint, matches {MATCHES}"
-    texts = docs.select(id_column, F.col("text").cast("string").alias("text"))
+    key, key_type = F.col(id_column), kind
+    if n_blocks > 1:  # ids may repeat or be missing, so each row gets a number of its own
+        key = F.struct(key.alias("id"), F.monotonically_increasing_id().alias("row")).alias(id_column)
+        key_type = f"struct<id:{kind},row:bigint>"
+    schema = f"`{id_column}` {key_type}, doc_words bigint, matches {MATCHES}"
+    texts = docs.select(key, F.col("text").cast("string").alias("text"))
+    if n_blocks > 1:
+        texts = blocks.staged(texts, "numbered-texts")
     passes = []
     for k in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).select("item_id", "text").collect()
@@ -151,8 +157,9 @@ def verbatim_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, id
     union = passes[0]
     for other in passes[1:]:
         union = union.unionByName(other)
-    return union.groupBy(id_column).agg(F.max("doc_words").alias("doc_words"),
-                                        F.flatten(F.collect_list("matches")).alias("matches"))
+    return union.groupBy(id_column).agg(
+        F.max("doc_words").alias("doc_words"), F.flatten(F.collect_list("matches")).alias("matches")).select(
+        F.col(id_column)["id"].alias(id_column), "doc_words", "matches")
 
 
 def covered_words(matches: str = "matches"):

@@ -83,6 +83,24 @@ def test_large_buckets_are_compared_in_chunks(docs, monkeypatch):
     assert {tuple(r) for r in near_dedup.near_duplicates(docs).collect()} == want
 
 
+@pytest.mark.parametrize("test_bytes", [1 << 20, 20])
+def test_repeated_and_missing_ids_keep_their_rows(spark, test_bytes):
+    docs = spark.createDataFrame([(1, "a river stone"), (1, "a river stone"), (None, "x"), (None, "stone"), (2, None)],
+                                 "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "river stone"), (8, "stone"), (9, "some other text")], "item_id bigint, text string")
+    found = decontamination.verbatim_matches(docs, items, test_bytes=test_bytes).collect()
+    assert Counter((r.doc_id, r.doc_words, *sorted(m.item_id for m in r.matches)) for r in found) == {
+        (1, 3, 7, 8): 2, (None, 1): 1, (None, 1, 8): 1, (2, 0): 1}
+
+
+def test_signs_and_digits_are_no_letters(spark):
+    learned = spark.createDataFrame([("один два три", "ru"), ("naïve déjà vu été", "fr")], "text string, lang string")
+    texts = ["3 × 4 ÷ 2", "١٢٣ ۴", "१२३ ।", "๑๒", "déjà ÷", "три"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = language_id.identify_languages(docs, language_id.learn_languages(learned)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und"] * 4 + ["fr", "ru"]
+
+
 @pytest.mark.parametrize("test_bytes", [1 << 20, 200])
 def test_verbatim_matches(spark, docs, test_bytes):
     items = {1: " ".join((TEXTS[0] + " " + TEXTS[3]).split()[:30]), 2: "river stone", 3: None, 4: "...", 5: LONG[500:900]}
