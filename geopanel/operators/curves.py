@@ -162,3 +162,62 @@ def moving_median(day: np.ndarray, values: np.ndarray, reach: int, step: int = 1
     inside &= (day[at] - day[:, None]) % step == 0
     ordered, n, row = np.sort(np.where(inside, values[at], np.inf), 1), inside.sum(1), np.arange(len(day))
     return (ordered[row, (n - 1) // 2] + ordered[row, n // 2]) / 2
+
+
+def warped_distances(a: np.ndarray, b: np.ndarray, reach: int) -> np.ndarray:
+    """The least sum of gaps between rows of ``a`` and of ``b`` (both pairs x days) if days may be matched up to ``reach`` apart.
+
+    All pairs go along the diagonals of their day-by-day tables together.  One line
+    by the difference of days is kept: it holds the last two diagonals in turn.
+    """
+    n, (early, late) = a.shape[1], (np.ascontiguousarray(a.T), np.ascontiguousarray(b.T[::-1]))
+    cost = np.full((2 * reach + 3, len(a)), np.inf)
+    cost[reach + 1] = 0
+    for both in range(2 * n - 1):
+        most = min(reach, both, 2 * (n - 1) - both)
+        most -= (most - both) % 2
+        i, j, at = (both - most) // 2, n - 1 - (both + most) // 2, reach + 1 - most
+        gap = np.abs(early[i:i + most + 1] - late[j:j + most + 1])
+        here, around = slice(at, at + 2 * most + 1, 2), slice(at - 1, at + 2 * most + 2, 2)
+        beside = cost[around]
+        cost[here] = gap + np.minimum(np.minimum(beside[:-1], beside[1:]), cost[here])
+    return cost[reach + 1]
+
+
+def warped_bounds(a: np.ndarray, b: np.ndarray, reach: int) -> np.ndarray:
+    """For every row of ``a`` and every one of ``b``, a sum that their warped distance never falls below.
+
+    Each day is matched with one at most ``reach`` days away, so it costs at least
+    its gap to the range of values there.
+    """
+    def outside(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        low, high = (sliding_window_view(np.pad(y, ((0, 0), (reach, reach)), constant_values=end), 2 * reach + 1, 1)
+                     for end in (np.inf, -np.inf))
+        low, high = low.min(2), high.max(2)
+        return np.array([np.maximum(np.maximum(row - high, low - row), 0).sum(1) for row in x]).reshape(len(x), len(y))
+    return np.maximum(outside(a, b), outside(b, a).T)
+
+
+def most_alike(a: np.ndarray, b: np.ndarray, same: np.ndarray, k: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """For each row of ``a`` its ``k`` nearest rows of ``b`` by warped distance, and all as near as the last of them.
+
+    Pairs marked in ``same`` (rows x rows) are left out.  Others are compared in
+    order of their lower bounds, until the bounds pass the ``k``-th distance.  Returns
+    rows of ``a``, rows of ``b``, distances, and how many pairs were compared.
+    """
+    bounds = np.where(same, np.inf, warped_bounds(a, b, reach))
+    order, found = np.argsort(bounds, 1, kind="stable"), np.full(bounds.shape, np.inf)
+    reached, compared = np.full(len(a), np.inf), 0
+    for start in range(0, len(b), k):
+        column = order[:, start:start + k]
+        near = np.take_along_axis(bounds, column, 1)
+        row, at = np.nonzero(np.isfinite(near) & (near <= reached[:, None] + 1e-8))
+        if not len(row):
+            break
+        other = column[row, at]
+        found[row, other] = warped_distances(a[row], b[other], reach)
+        compared += len(row)
+        if len(b) >= k:
+            reached = np.partition(found, k - 1, 1)[:, k - 1]
+    row, other = np.nonzero(np.isfinite(found) & (found <= reached[:, None] + 1e-8))
+    return row, other, found[row, other], compared

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio, sum0
-from geopanel.operators.curves import gamma_quantile, renewal, smoothed_forecast, steady_phases
+from geopanel.operators.curves import gamma_quantile, most_alike, renewal, smoothed_forecast, steady_phases
 from geopanel.plans.panel import build_panel
 from geopanel.plans.rollups import area_daily_totals
+from geopanel.sources.sinks import staged
 
 OUTCOMES = {"deaths": "n_deaths", "recovered": "n_recovered"}
+#: Areas are compared in blocks of about so many.
+BLOCK_AREAS = 128
 
 
 def area_case_growth(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
@@ -147,3 +150,50 @@ def outcome_lag_by_area(spark: SparkSession, folder: str, max_lag: int = 30, lea
             .join(cases, ["area", "case_date"], "left")
             .select("area", "outcome", "lag_days", "correlation", "n_dates", "date",
                     ratio("total", "n_cases").alias("rate"), ratio("total", "cases_then").alias("lagged_rate")))
+
+
+def outbreak_curves(daily: DataFrame) -> DataFrame:
+    """``area, curve`` of every area that ever had cases: its share of its own greatest count on each day of the whole span.
+
+    ``daily`` holds ``area, date, n_cases``.  A day without a row keeps the value
+    before it; before an area's first row there are no cases.
+    """
+    first, last = daily.agg(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).first()
+
+    def curve(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day")
+        known = np.concatenate([[0], rows.n_cases.to_numpy(float)])
+        filled = known[np.searchsorted(rows.day, np.arange(first, last + 1), "right")]
+        found = [(rows.area.iloc[0], filled / known.max())] if known.max() > 0 else []
+        return pd.DataFrame(found, columns=["area", "curve"])
+
+    return daily.select("area", F.unix_date("date").alias("day"), "n_cases").groupBy("area").applyInPandas(
+        curve, "area string, curve array<double>")
+
+
+def alike_outbreaks(spark: SparkSession, folder: str, k: int = 5, days: int = 28) -> DataFrame:
+    """For every area, the ``k`` others whose outbreaks ran most alike, even if up to ``days`` earlier or later.
+
+    Curves of cumulative cases, each as a share of its greatest value, are compared
+    by the least sum of gaps when days may shift against each other.  Distances are
+    rounded to nine places, and equal ones are ordered by name.  Blocks of areas meet
+    in tasks of bounded size, each of which passes on the nearest of its own.
+    """
+    daily = staged(area_daily_totals(spark, folder).select("area", "date", "n_cases"), "area-cases")
+    curves = staged(outbreak_curves(daily), "outbreak-curves")
+    n_blocks = 1 + curves.count() // BLOCK_AREAS
+    block, every = F.pmod(F.xxhash64("area"), F.lit(n_blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+    def nearest(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or others.empty:
+            return pd.DataFrame({"area": [], "alike_area": [], "distance": []})
+        same = own.area.to_numpy()[:, None] == others.alike_area.to_numpy()
+        row, other, distance, _ = most_alike(np.stack(own.curve), np.stack(others.alike_curve), same, k, days)
+        return pd.DataFrame({"area": own.area.to_numpy()[row], "alike_area": others.alike_area.to_numpy()[other], "distance": distance})
+
+    own = curves.select("*", block.alias("own"), every.alias("other"))
+    others = curves.select(F.col("area").alias("alike_area"), F.col("curve").alias("alike_curve"), block.alias("other"), every.alias("own"))
+    found = own.groupBy("own", "other").cogroup(others.groupBy("own", "other")).applyInPandas(
+        nearest, "area string, alike_area string, distance double").withColumn("distance", F.round("distance", 9))
+    place = F.row_number().over(Window.partitionBy("area").orderBy("distance", "alike_area"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("area", "rank", "alike_area", "distance")
