@@ -255,8 +255,3 @@ def joined_on(docs: DataFrame, wanted: DataFrame, key: str, how: str = "inner")
         return pd.Series((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1)
 
     return docs.where(marked(slot)).join(wanted, key, how)
-
-
-def with_columns_of(docs: DataFrame, result: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in ``result``, with the columns of ``docs`` alone."""
-    return docs.join(result.select(F.col(key)).distinct(), key, "left_semi").select(*docs.columns)

@@ -252,10 +252,18 @@ def keep_identified(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
 
     The languages are learned from the documents' own ``lang``; without any
     label nothing can be judged and every document with a letter stays out.
+    Each row is judged by its text alone, so rows without an id and repeated
+    rows stay like any other.
     """
-    found = identify_languages(docs, learn_languages(docs))
-    good = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share))
-    return blocks.with_columns_of(docs, good, "doc_id")
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks.by_bytes(batches, limit=blocks.SMALL_BLOCK_BYTES):
+            for found in _identify(iter([batch]), "text", shared.value, SWITCH_PENALTY):
+                keep = (found.column("lang_pred").to_numpy(False) != UNDETERMINED) & (found.column("score").to_numpy() >= least_share)
+                yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,11 +35,17 @@ def test_stages(spark, docs, folder, name, stage):
     last = stage is corpus_pipeline.STAGES[-1][1]
     found = stage(spark, docs, folder)
     rows = found.collect()
-    assert {1, 7} <= {r.doc_id for r in rows}
+    assert {1, 7, None} <= {r.doc_id for r in rows}
     assert last or found.columns == docs.columns
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_rows_without_an_id_are_judged_by_their_text(spark, docs):
+    """Only texts without a letter go; repeated rows stay as often as they came."""
+    found = sorted((r.doc_id or 0 for r in language_id.keep_identified(docs).collect()))
+    assert found == [0, 1, 1, 2, 6, 7]
+
+
 OPERATORS = {
     "secrets": secrets.find_secrets,
     "scores": lambda d: lm_scoring.score_texts(d, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))),

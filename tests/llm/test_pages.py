@@ -31,6 +31,14 @@ def test_marked_pages():
     assert html_text.page_blocks("") == ([], [])
 
 
+def test_labels_of_any_element():
+    page = """<article><p class="advert">buy<p>One<ul><li class="ad">buy<li>two<li id="ad-slot-2">buy</ul>three
+    <figure class="ad">buy</figure><table><tr><td class="sidebar">menu<td>four<tr><td>five</table><p class="site-footer">x</p>
+    <section id="related-work"><p>Related</section><div class="search-results-explained">Searches</div>
+    <p>six <span class="share">tell</span> seven</article>"""
+    assert html_text.page_blocks(page)[0] == ["One", "two", "three", "four", "five", "Related", "Searches", "six seven"]
+
+
 def test_hidden_elements_without_end_tag():
     icon = '<a><svg class="icon" viewBox="0 0 1 1"/></a>'
     for page in (f"{icon}<article><p>one</article>", f"{icon}<article><p>one</article><svg><text>x</text></svg>",
