@@ -93,7 +93,10 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text",
              limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about ``limit`` bytes (a longer text stands alone)."""
+    """Cut batches so that the texts of each hold about ``limit`` bytes (a longer text stands alone).
+
+    What the work on a batch took is given back before the next one comes.
+    """
     for batch in batches:
         _, offsets = column_bytes(batch.column(column))
         start = 0
@@ -101,6 +104,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+        free_memory()
 
 
 @dataclass
