@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopanel.sources.feeds import KEY_COLUMNS
+from geopanel.operators.cells import count_value, location_rows
+from geopanel.sources.feeds import KEY_COLUMNS, WideFeed, dates_literal
 
 CELL = ("measure", *KEY_COLUMNS, "date")
 
@@ -44,6 +45,22 @@ def latest_revisions(rows: DataFrame) -> DataFrame:
                     F.col("_w.value").alias("value"), "n_revisions"))
 
 
+def with_feed_values(feeds: dict[str, WideFeed], cells: DataFrame) -> DataFrame:
+    """Add ``feed_value``, the feed's own whole count, to ``cells (measure, <location>, date, ...)``.
+
+    It is NULL where the feeds have none.  The cells of a location travel as one
+    array to its wide row, so a location must not have more of them than fit
+    in one row: a few for each day.  Only they are ever long.
+    """
+    others = [c for c in cells.columns if c not in KEY_COLUMNS]
+    listed = cells.groupBy(*KEY_COLUMNS).agg(F.collect_list(F.struct(*others)).alias("asked"))
+    rows, dates = location_rows(feeds, listed)
+    asked = rows.select(*KEY_COLUMNS, *feeds, F.explode("asked").alias("asked"))
+    own = F.coalesce(*[F.when(F.col("asked.measure") == m, F.col(m)) for m in feeds])
+    text = F.get(own, (F.array_position(dates_literal(dates), F.col("asked.date")) - 1).cast("int"))
+    return asked.select(*KEY_COLUMNS, "asked.*", count_value(text).alias("feed_value"))
+
+
 def apply_revisions(cells: DataFrame, winners: DataFrame) -> DataFrame:
     """Upsert the current corrections into typed feed cells.
 

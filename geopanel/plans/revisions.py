@@ -11,7 +11,7 @@ from geopanel.functions.columns import ratio
 from geopanel.operators.cells import collapse_rows, count_value, location_rows
 from geopanel.operators.panel import assemble_panel, recode_labels
 from geopanel.operators.revisions import (CELL, apply_revisions, count_versions, lag_days, latest_revisions,
-                                          revision_rows, unknown_locations)
+                                          revision_rows, unknown_locations, with_feed_values)
 from geopanel.plans.panel import cells_of_feeds
 from geopanel.sources.feeds import KEY_COLUMNS, dates_literal
 from geopanel.sources.sinks import staged, write_table
@@ -107,13 +107,9 @@ def _deltas_by_age(spark: SparkSession, folder: str, as_of: Column, oldest: int)
     last_age = F.least(F.datediff(as_of, "date") - 1, F.lit(oldest))
     held = rows.withColumn("from_age", known_at).withColumn("until", F.coalesce(F.lead("from_age").over(later) - 1, last_age))
     held = held.withColumn("until", F.least("until", last_age)).where("from_age <= until AND value IS NOT NULL")
-    feeds = read_feeds(spark, folder)
-    located, dates = location_rows(feeds)
-    own = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in feeds])
-    text = F.get(own, (F.array_position(dates_literal(dates), F.col("date")) - 1).cast("int"))
-    cells = held.join(located, [held[k].eqNullSafe(located[k]) for k in KEY_COLUMNS], "left").select(
-        "measure", held["country_region"].alias("area"), "date", (F.col("value") - F.coalesce(count_value(text), F.lit(0))).alias("delta"),
-        count_value(text).isNull().cast("int").alias("new"), F.explode(F.sequence(F.col("from_age").cast("int"), F.col("until").cast("int"))).alias("age_days"))
+    cells = with_feed_values(read_feeds(spark, folder), held.select(*CELL, "value", "from_age", "until")).select(
+        "measure", F.col("country_region").alias("area"), "date", (F.col("value") - F.coalesce("feed_value", F.lit(0))).alias("delta"),
+        F.col("feed_value").isNull().cast("int").alias("new"), F.explode(F.sequence(F.col("from_age").cast("int"), F.col("until").cast("int"))).alias("age_days"))
     return cells.groupBy("measure", "area", "date", "age_days").agg(F.sum("delta").alias("delta"), F.sum("new").alias("n_new"))
 
 
