@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio
-from geopanel.operators.cells import collapse_rows, count_value, location_rows
+from geopanel.operators.cells import collapse_rows
 from geopanel.operators.panel import assemble_panel, recode_labels
 from geopanel.operators.revisions import (CELL, apply_revisions, count_versions, lag_days, latest_revisions,
                                           revision_rows, unknown_locations, with_feed_values)
 from geopanel.plans.panel import cells_of_feeds
-from geopanel.sources.feeds import KEY_COLUMNS, dates_literal
+from geopanel.sources.feeds import KEY_COLUMNS
 from geopanel.sources.sinks import staged, write_table
 from geopanel.sources.tables import read_aliases, read_feeds, read_revisions
 
@@ -68,22 +68,15 @@ def revision_settling(spark: SparkSession, folder: str, ages: tuple[int, ...] =
     """How many of each area's revised counts still differ from their final value so many days after the report date.
 
     The count at an age follows from the corrections fetched before the end of
-    that day (UTC).  Feed values are looked up in the wide rows, so only
-    corrected cells are ever long.
+    that day (UTC).
     """
     rows = revision_rows(read_revisions(spark, folder))
     fetch = F.struct("fetched_at", "revision_id", "value")
     day = F.unix_date("date").cast("bigint")
     known = [F.max(F.when(F.unix_seconds("fetched_at") < (day + 1 + a) * 86400, fetch))["value"] for a in ages]
     revised = rows.groupBy(*CELL).agg(F.max(fetch)["value"].alias("last"), F.array(*known).alias("known"))
-    feeds = read_feeds(spark, folder)
-    located, dates = location_rows(feeds)
-    same = [revised[k].eqNullSafe(located[k]) for k in KEY_COLUMNS]
-    own = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in feeds])
-    text = F.get(own, (F.array_position(dates_literal(dates), F.col("date")) - 1).cast("int"))
-    cells = revised.join(located, same, "left").select(
-        "measure", revised["country_region"].alias("area"), "last", count_value(text).alias("feed_value"),
-        F.explode(F.arrays_zip(F.array(*map(F.lit, ages)).alias("age_days"), F.col("known").alias("known"))).alias("then"))
+    cells = with_feed_values(read_feeds(spark, folder), revised).select(
+        "measure", F.col("country_region").alias("area"), "last", "feed_value", F.explode(F.arrays_zip(F.array(*map(F.lit, ages)).alias("age_days"), F.col("known").alias("known"))).alias("then"))
     final, then = F.coalesce("last", "feed_value"), F.coalesce("then.known", "feed_value")
     n, still_open = F.count(F.lit(1)), F.count(F.when(~final.eqNullSafe(then), 1))
     return (recode_labels(cells, read_aliases(spark, folder)).groupBy("measure", "area", F.col("then.age_days").alias("age_days"))

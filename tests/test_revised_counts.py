@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from geopanel.plans.revisions import count_nowcast
+from geopanel.plans.revisions import count_nowcast, revision_settling
 
 DAY = dt.date(2024, 1, 1)
 KEYS = "province_state string, country_region string, lat double, long double"
@@ -49,3 +49,14 @@ def test_nowcast_looks_up_feed_counts_without_sending_wide_rows_around(spark, fo
                     ("confirmed", "See", 3): 9, ("deaths", "A", 1): 1, ("deaths", "A", 2): 1, ("deaths", "A", 3): 2, ("deaths", "B", 1): 0,
                     ("deaths", "B", 2): 0, ("deaths", "B", 3): 1, ("recovered", "A", 1): 0, ("recovered", "A", 2): 5, ("recovered", "A", 3): 5}
     assert len(plans) == 2 and not any(wide_joins(df) for df in plans)
+
+
+def test_settling_looks_up_feed_counts_without_sending_wide_rows_around(spark, folder):
+    found = revision_settling(spark, folder, ages=(3, 4, 30))
+    rows = {(r.measure, r.area, r.age_days): (r.n_revised, r.n_open, r.change_to_come) for r in found.collect()}
+    assert rows == {
+        ("confirmed", "A", 3): (3, 2, 12 - 10 + 90), ("confirmed", "A", 4): (3, 2, 12 - 11 + 90), ("confirmed", "A", 30): (3, 0, 0),
+        ("confirmed", "B", 3): (1, 0, 0), ("confirmed", "B", 4): (1, 0, 0), ("confirmed", "B", 30): (1, 0, 0),
+        ("confirmed", "See", 3): (1, 0, 0), ("confirmed", "See", 4): (1, 0, 0), ("confirmed", "See", 30): (1, 0, 0),
+        ("deaths", "A", 3): (1, 0, 0), ("deaths", "A", 4): (1, 0, 0), ("deaths", "A", 30): (1, 0, 0)}
+    assert not wide_joins(found)
