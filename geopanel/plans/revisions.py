@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio
 from geopanel.operators.cells import collapse_rows
-from geopanel.operators.panel import assemble_panel, recode_labels
-from geopanel.operators.revisions import (CELL, apply_revisions, count_versions, lag_days, latest_revisions,
-                                          revision_rows, unknown_locations, with_feed_values)
+from geopanel.operators.panel import assemble_panel, panel_of_counts, recode_labels
+from geopanel.operators.revisions import (CELL, apply_revisions, asked_cells, beside_days, count_versions, lag_days,
+                                          latest_revisions, revised_day_counts, revision_rows, slot_cells,
+                                          unknown_locations, with_feed_values)
 from geopanel.plans.panel import cells_of_feeds
 from geopanel.sources.feeds import KEY_COLUMNS
 from geopanel.sources.sinks import staged, write_table
@@ -27,6 +28,11 @@ def _located(df: DataFrame) -> list:
             F.col("long").try_cast("double").alias("long"), F.col("date")]
 
 
+def current_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The correction that holds for each cell."""
+    return latest_revisions(revision_rows(read_revisions(spark, folder)))
+
+
 def revised_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Feed cells (whole counts) with the current corrections applied; text keys."""
     cells = cells_of_feeds(read_feeds(spark, folder), "integer")
@@ -48,8 +54,8 @@ def count_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_with_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The panel rebuilt from the revised counts: rates and totals use revised numbers."""
-    merged = revised_cells(spark, folder).select("measure", *KEY_COLUMNS, "date", "value")
-    return assemble_panel(merged, read_aliases(spark, folder))
+    counts = revised_day_counts(read_feeds(spark, folder), current_revisions(spark, folder))
+    return panel_of_counts(counts, read_aliases(spark, folder))
 
 
 def revision_impact_by_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Corrections beside the feeds' days, on small feeds made up for the test."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from geopanel.plans.revisions import count_nowcast, revision_settling
+from geopanel.operators.revisions import revised_day_counts
+from geopanel.plans.revisions import (apply_count_revisions, count_history, count_nowcast, current_revisions,
+                                      panel_with_revisions, revision_impact_by_area, revision_settling)
+from geopanel.sources.tables import read_feeds
 
 DAY = dt.date(2024, 1, 1)
 KEYS = "province_state string, country_region string, lat double, long double"
@@ -60,3 +64,23 @@ def test_settling_looks_up_feed_counts_without_sending_wide_rows_around(spark, f
         ("confirmed", "See", 3): (1, 0, 0), ("confirmed", "See", 4): (1, 0, 0), ("confirmed", "See", 30): (1, 0, 0),
         ("deaths", "A", 3): (1, 0, 0), ("deaths", "A", 4): (1, 0, 0), ("deaths", "A", 30): (1, 0, 0)}
     assert not wide_joins(found)
+
+
+def steps_after_spreading(df):
+    """The steps that every single day of every location goes through once the days are long rows."""
+    lines = plan_of(df).split("\n")
+    depth = [len(re.match("[ :]*", line).group()) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "posexplode(" in line)
+    found, least = [], depth[at]
+    for i in range(at - 1, -1, -1):
+        if depth[i] < least:
+            least = depth[i]
+            found.append(lines[i])
+    return [line for line in found if re.search("Aggregate|Sort|Window|Exchange", line)]
+
+
+def test_revised_days_are_put_together_without_grouping(spark, folder):
+    rows = {(r.area, r.date.day): (r.n_cases, r.n_deaths, r.day, r.n_cases_per_day) for r in panel_with_revisions(spark, folder).collect()}
+    assert rows == {("A", 1): (12, 1, 0, 0.0), ("A", 2): (20, 1, 1, 8.0), ("A", 3): (30, 2, 2, 10.0), ("A", 10): (90, None, 9, 60 / 7),
+                    ("B", 2): (7, 0, 1, 0.0), ("See", 3): (9, None, 2, 0.0)}
+    assert not steps_after_spreading(revised_day_counts(read_feeds(spark, folder), current_revisions(spark, folder)))
