@@ -48,7 +48,13 @@ def apply_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every count with the time it was current, to reproduce reports of any past moment."""
-    versions = count_versions(cells_of_feeds(read_feeds(spark, folder), "integer"), revision_rows(read_revisions(spark, folder)))
+    feeds, rows = read_feeds(spark, folder), revision_rows(read_revisions(spark, folder))
+    located = beside_days(feeds, rows.select(*CELL).distinct())
+    revised = asked_cells(located).withColumnRenamed("feed_value", "value").where(F.col("value").isNotNull())
+    others = slot_cells(located.select(*KEY_COLUMNS, "texts", F.col("asked.slot").alias("revised")), feeds, "revised").where(
+        F.col("feed_value").isNotNull() & ~F.coalesce(F.array_contains("revised", F.col("slot")), F.lit(False)))
+    versions = count_versions(revised, rows).unionByName(others.select(
+        *CELL, F.col("feed_value").alias("value"), F.lit("feed").alias("source")), allowMissingColumns=True)
     return versions.select(*_located(versions), "valid_from", "valid_to", "value", "source", "revision_id")
 
 

@@ -84,3 +84,11 @@ def test_revised_days_are_put_together_without_grouping(spark, folder):
     assert rows == {("A", 1): (12, 1, 0, 0.0), ("A", 2): (20, 1, 1, 8.0), ("A", 3): (30, 2, 2, 10.0), ("A", 10): (90, None, 9, 60 / 7),
                     ("B", 2): (7, 0, 1, 0.0), ("See", 3): (9, None, 2, 0.0)}
     assert not steps_after_spreading(revised_day_counts(read_feeds(spark, folder), current_revisions(spark, folder)))
+
+
+def test_history_sorts_only_corrected_days(spark, folder):
+    found = count_history(spark, folder)
+    rows = sorted((r.date.day, r.value, r.revision_id or 0, r.valid_to is None) for r in found.where("area = 'A' AND measure = 'confirmed'").collect())
+    assert rows == [(1, 10, 0, False), (1, 11, 1, False), (1, 12, 2, True), (2, 20, 3, True), (3, 30, 0, True), (10, 90, 7, True)]
+    assert found.where("measure = 'deaths' AND valid_from IS NULL AND valid_to IS NULL").count() == 6
+    assert not steps_after_spreading(found)
