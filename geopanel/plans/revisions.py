@@ -66,8 +66,8 @@ def panel_with_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_impact_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure and aliased area: revised cells, new cells and net change of the counts."""
-    merged = revised_cells(spark, folder).where(F.col("source") == "revision")
-    named = recode_labels(merged.withColumnRenamed("country_region", "area"),
+    revised = current_revisions(spark, folder).where(F.col("value").isNotNull()).select(*CELL, "value")
+    named = recode_labels(with_feed_values(read_feeds(spark, folder), revised).withColumnRenamed("country_region", "area"),
                           read_aliases(spark, folder))
     return named.groupBy("measure", "area").agg(
         F.count(F.lit(1)).alias("n_cells"),

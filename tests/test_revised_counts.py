@@ -86,6 +86,13 @@ def test_revised_days_are_put_together_without_grouping(spark, folder):
     assert not steps_after_spreading(revised_day_counts(read_feeds(spark, folder), current_revisions(spark, folder)))
 
 
+def test_impact_spreads_no_day_without_a_correction(spark, folder):
+    found = revision_impact_by_area(spark, folder)
+    assert {tuple(r) for r in found.collect()} == {
+        ("confirmed", "A", 3, 2, 2 + 20 + 90), ("confirmed", "B", 1, 1, 7), ("confirmed", "See", 1, 1, 9)}
+    assert "posexplode(" not in plan_of(found)
+
+
 def test_history_sorts_only_corrected_days(spark, folder):
     found = count_history(spark, folder)
     rows = sorted((r.date.day, r.value, r.revision_id or 0, r.valid_to is None) for r in found.where("area = 'A' AND measure = 'confirmed'").collect())
