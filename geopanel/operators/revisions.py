@@ -97,34 +97,21 @@ def _without_slot(rows: DataFrame) -> DataFrame:
         "a.measure", *KEY_COLUMNS, "a.date", "a.value", F.lit("revision").alias("source"), "a.revision_id")
 
 
-def apply_revisions(cells: DataFrame, winners: DataFrame) -> DataFrame:
-    """Upsert the current corrections into typed feed cells.
-
-    ``cells``: ``measure, <location>, date, value``; ``winners``: the output
-    of :func:`latest_revisions`.  Returns one row per cell with ``value``,
-    ``source`` ('revision' or 'feed'), ``revision_id`` and the original
-    ``feed_value``.  Corrections of cells the feeds lack create rows.
-
-    The corrections are hash-partitioned by location like the feed cells,
-    so the union is grouped without shuffling the (much larger) cells.
+def apply_revisions(feeds: dict[str, WideFeed], winners: DataFrame) -> DataFrame:
+    """Upsert the current corrections into the feeds' whole counts.
+
+    ``winners`` is the output of :func:`latest_revisions`.  Returns one row per
+    cell with ``value``, ``source`` ('revision' or 'feed') and ``revision_id``.
+    Corrections of cells the feeds lack create rows.  Each location's row looks
+    its corrections up while its days are spread, so no long row is sorted,
+    grouped or shuffled.
     """
-    n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    feed = cells.select(*CELL, F.col("value").cast("bigint").alias("feed_value"),
-                        F.lit(None).cast("bigint").alias("rev_value"),
-                        F.lit(None).cast("bigint").alias("rev_id"))
-    rev = (winners.where(F.col("value").isNotNull())
-           .select(*CELL, F.lit(None).cast("bigint").alias("feed_value"),
-                   F.col("value").cast("bigint").alias("rev_value"),
-                   F.col("revision_id").alias("rev_id"))
-           .repartition(n, *KEY_COLUMNS))
-    merged = (feed.unionByName(rev).groupBy(*CELL)
-              .agg(F.max("feed_value").alias("feed_value"), F.max("rev_value").alias("rev_value"),
-                   F.max("rev_id").alias("rev_id")))
-    revised = F.col("rev_value").isNotNull()
-    return merged.select(
-        *CELL, F.coalesce("rev_value", "feed_value").alias("value"),
-        F.when(revised, F.lit("revision")).otherwise(F.lit("feed")).alias("source"),
-        F.when(revised, F.col("rev_id")).alias("revision_id"), "feed_value")
+    rows = beside_days(feeds, winners.select(*CELL, "value", "revision_id"))
+    fix = F.element_at("fixes", F.col("slot"))
+    cells = slot_cells(rows.select(*KEY_COLUMNS, "texts", _fixes()), feeds, "fixes").select(
+        *CELL, F.coalesce(fix["value"], "feed_value").alias("value"),
+        F.when(fix.isNotNull(), "revision").otherwise("feed").alias("source"), fix["id"].alias("revision_id"))
+    return cells.where(F.col("value").isNotNull()).unionByName(_without_slot(rows))
 
 
 def revised_day_counts(feeds: dict[str, WideFeed], winners: DataFrame, only_revised: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio
 from geopanel.operators.cells import collapse_rows
-from geopanel.operators.panel import assemble_panel, panel_of_counts, recode_labels
+from geopanel.operators.panel import panel_of_counts, recode_labels
 from geopanel.operators.revisions import (CELL, apply_revisions, asked_cells, beside_days, count_versions, lag_days,
                                           latest_revisions, revised_day_counts, revision_rows, slot_cells,
                                           unknown_locations, with_feed_values)
@@ -33,16 +33,9 @@ def current_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_revisions(revision_rows(read_revisions(spark, folder)))
 
 
-def revised_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed cells (whole counts) with the current corrections applied; text keys."""
-    cells = cells_of_feeds(read_feeds(spark, folder), "integer")
-    winners = latest_revisions(revision_rows(read_revisions(spark, folder)))
-    return apply_revisions(cells, winners)
-
-
 def apply_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Long counts after the latest correction of each cell is upserted."""
-    merged = revised_cells(spark, folder)
+    merged = apply_revisions(read_feeds(spark, folder), current_revisions(spark, folder))
     return merged.select(*_located(merged), "value", "source", "revision_id")
 
 

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel import MEASURES, RATES
-from geopanel.operators.panel import assemble_panel, day_index
-from geopanel.operators.revisions import apply_revisions
-from geopanel.plans.panel import cells_of_feeds
+from geopanel.operators.cells import count_value, location_rows
+from geopanel.operators.panel import day_counts, day_index, panel_of_counts
+from geopanel.operators.revisions import revised_day_counts
 from geopanel.session import scratch_path
 from geopanel.sources.feeds import KEY_COLUMNS
 from geopanel.sources.sinks import table_exists
@@ -145,31 +145,29 @@ def keep_panel_with_revisions(spark: SparkSession, folder: str, panel_path: str,
     rates of the following dates).  A touched location also gets a row without a
     date, so that one left without any panel row is known to have none.
     """
-    aliases = read_aliases(spark, folder)
-    cells = cells_of_feeds(read_feeds(spark, folder), "integer")
+    aliases, feeds = read_aliases(spark, folder), read_feeds(spark, folder)
     stored_columns = [c.split()[0] for c in PANEL_SCHEMA.split(", ")]
 
-    def panel_rows(c: DataFrame) -> DataFrame:
+    def panel_rows(counts: DataFrame) -> DataFrame:
         # Day numbers are added on reading; any fixed origin will do here.
-        return assemble_panel(c, aliases, origin=F.lit("2000-01-01").cast("date"),
+        return panel_of_counts(counts, aliases, origin=F.lit("2000-01-01").cast("date"),
                               extra={"source_area": F.col("country_region")}).select(*stored_columns)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*STATE_COLUMNS), state_path, batch_id)
         touched = _text_keys(spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch={batch_id}")).distinct()
-        on = lambda df: [df[k].eqNullSafe(touched[k]) for k in KEY_COLUMNS]
         winners = read_latest_revisions(spark, state_path).select(
             "measure", "province_state", "country_region", F.col("lat").cast("string").alias("lat"),
             F.col("long").cast("string").alias("long"), F.col("report_date").alias("date"), "revision_id", "value")
-        merged = apply_revisions(cells.join(touched, on(cells), "left_semi"),
-                                 winners.join(touched, on(winners), "left_semi"))
+        of_touched = winners.join(touched, [winners[k].eqNullSafe(touched[k]) for k in KEY_COLUMNS], "left_semi")
         marks = touched.select(F.col("province_state").alias("sub_area"), F.col("country_region").alias("source_area"),
                                F.col("lat").try_cast("double").alias("lat"), F.col("long").try_cast("double").alias("long"))
-        rows = panel_rows(merged.select("measure", *KEY_COLUMNS, "date", "value"))
+        rows = panel_rows(revised_day_counts(feeds, of_touched, only_revised=True))
         write_batch(rows.unionByName(marks, allowMissingColumns=True), panel_path, batch_id)
 
     if not table_exists(spark, f"{panel_path}/batch={FEEDS_ONLY}/_SUCCESS"):
-        write_batch(panel_rows(cells), panel_path, FEEDS_ONLY)
+        rows, dates = location_rows(feeds)
+        write_batch(panel_rows(day_counts(rows, dates, count_value, tuple(feeds))), panel_path, FEEDS_ONLY)
     source = revisions_source or table_path(folder, "count_revisions")
     updates = current_revisions(revision_stream(spark, source, max_files_per_trigger))
     return _run(updates, handler, checkpoint, trigger_once)

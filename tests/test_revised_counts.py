@@ -79,6 +79,15 @@ def steps_after_spreading(df):
     return [line for line in found if re.search("Aggregate|Sort|Window|Exchange", line)]
 
 
+def test_counts_are_merged_without_sorting_or_grouping_every_day(spark, folder):
+    found = apply_count_revisions(spark, folder)
+    rows = {(r.measure, r.area, r.date.day): (r.value, r.revision_id) for r in found.where("measure = 'confirmed'").collect()}
+    assert rows == {("confirmed", "A", 1): (12, 2), ("confirmed", "A", 2): (20, 3), ("confirmed", "A", 3): (30, None),
+                    ("confirmed", "A", 10): (90, 7), ("confirmed", "B", 2): (7, 5), ("confirmed", "C", 3): (9, 6)}
+    assert found.where("measure <> 'confirmed' AND source = 'feed'").count() == 9
+    assert not steps_after_spreading(found)
+
+
 def test_revised_days_are_put_together_without_grouping(spark, folder):
     rows = {(r.area, r.date.day): (r.n_cases, r.n_deaths, r.day, r.n_cases_per_day) for r in panel_with_revisions(spark, folder).collect()}
     assert rows == {("A", 1): (12, 1, 0, 0.0), ("A", 2): (20, 1, 1, 8.0), ("A", 3): (30, 2, 2, 10.0), ("A", 10): (90, None, 9, 60 / 7),
