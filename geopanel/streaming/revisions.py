@@ -25,7 +25,7 @@ from geopanel.operators.panel import day_counts, day_index, panel_of_counts
 from geopanel.operators.revisions import revised_day_counts
 from geopanel.session import scratch_path
 from geopanel.sources.feeds import KEY_COLUMNS
-from geopanel.sources.sinks import table_exists
+from geopanel.sources.sinks import staged, table_exists
 from geopanel.sources.tables import read_aliases, read_feeds, table_path
 
 STATE_KEYS = ["measure", "province_state", "country_region", "lat", "long", "report_date"]
@@ -37,8 +37,8 @@ STATE_SCHEMA = ("measure string, province_state string, country_region string, l
                 " report_date date, revision_id bigint, fetched_at timestamp, value bigint, n_revisions bigint")
 PANEL_SCHEMA = ("sub_area string, source_area string, area string, lat double, long double, date date, "
                 + ", ".join([f"{m} bigint" for m in MEASURES] + [f"{r} double" for r in RATES]))
-#: The batch that holds every location as the feeds alone have it.
-FEEDS_ONLY = -1
+#: The batch that holds every location, as it was when the panel was first stored.
+WHOLE_PANEL = -1
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -63,9 +63,14 @@ def read_revised_panel(spark: SparkSession, panel_path: str) -> DataFrame:
     """The panel as kept by :func:`keep_panel_with_revisions`.
 
     Day numbers count from the earliest date stored now, so a correction that
-    moves it changes no stored row.
+    moves it changes no stored row.  Only the list of the locations that were
+    stored again is grouped; the panel's own rows are read where they lie.
     """
-    rows = newest_rows(spark, panel_path, PANEL_SCHEMA, LOCATION).where("date IS NOT NULL")
+    stored = spark.read.schema(f"{PANEL_SCHEMA}, batch bigint").parquet(panel_path)
+    again = staged(stored.where("date IS NULL").groupBy(*[F.col(c).alias(f"_{c}") for c in LOCATION])
+                   .agg(F.max("batch").alias("_newest")), "locations-stored-again")
+    rows = (stored.where("date IS NOT NULL").join(again, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION], "left")
+            .where(F.col("batch") == F.coalesce("_newest", F.lit(WHOLE_PANEL))))
     return day_index(rows, rows.select(F.min("date")).scalar()).select(*PANEL_COLUMNS)
 
 
@@ -139,11 +144,13 @@ def keep_panel_with_revisions(spark: SparkSession, folder: str, panel_path: str,
                               revisions_source: str | None = None):
     """Keep the revised panel at ``panel_path`` current while corrections stream in.
 
-    Feeds are static.  The first start stores the panel of the feeds alone.
-    Each batch then stores the touched cells' current corrections, and after
-    them the panel rows of the touched locations (a correction also changes the
-    rates of the following dates).  A touched location also gets a row without a
-    date, so that one left without any panel row is known to have none.
+    Feeds are static.  Each batch stores the touched cells' current corrections.
+    The first one then stores the whole panel with them, so that no location is
+    stored twice at the start; later ones store the panel rows of the touched
+    locations (a correction also changes the rates of the following dates).
+    A touched location also gets a row without a date, so that one left without
+    any panel row is known to have none.  Without any correction, and before a
+    stream that goes on for good, the panel of the feeds alone is stored.
     """
     aliases, feeds = read_aliases(spark, folder), read_feeds(spark, folder)
     stored_columns = [c.split()[0] for c in PANEL_SCHEMA.split(", ")]
@@ -153,24 +160,37 @@ def keep_panel_with_revisions(spark: SparkSession, folder: str, panel_path: str,
         return panel_of_counts(counts, aliases, origin=F.lit("2000-01-01").cast("date"),
                               extra={"source_area": F.col("country_region")}).select(*stored_columns)
 
+    def is_stored() -> bool:
+        return table_exists(spark, f"{panel_path}/batch={WHOLE_PANEL}/_SUCCESS")
+
+    def store_feeds() -> None:
+        if not is_stored():
+            rows, dates = location_rows(feeds)
+            write_batch(panel_rows(day_counts(rows, dates, count_value, tuple(feeds))), panel_path, WHOLE_PANEL)
+
     def handler(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*STATE_COLUMNS), state_path, batch_id)
         touched = _text_keys(spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch={batch_id}")).distinct()
         winners = read_latest_revisions(spark, state_path).select(
             "measure", "province_state", "country_region", F.col("lat").cast("string").alias("lat"),
             F.col("long").cast("string").alias("long"), F.col("report_date").alias("date"), "revision_id", "value")
+        if not is_stored():
+            write_batch(panel_rows(revised_day_counts(feeds, winners)), panel_path, WHOLE_PANEL)
+            return
         of_touched = winners.join(touched, [winners[k].eqNullSafe(touched[k]) for k in KEY_COLUMNS], "left_semi")
         marks = touched.select(F.col("province_state").alias("sub_area"), F.col("country_region").alias("source_area"),
                                F.col("lat").try_cast("double").alias("lat"), F.col("long").try_cast("double").alias("long"))
         rows = panel_rows(revised_day_counts(feeds, of_touched, only_revised=True))
         write_batch(rows.unionByName(marks, allowMissingColumns=True), panel_path, batch_id)
 
-    if not table_exists(spark, f"{panel_path}/batch={FEEDS_ONLY}/_SUCCESS"):
-        rows, dates = location_rows(feeds)
-        write_batch(panel_rows(day_counts(rows, dates, count_value, tuple(feeds))), panel_path, FEEDS_ONLY)
+    if not trigger_once:
+        store_feeds()
     source = revisions_source or table_path(folder, "count_revisions")
     updates = current_revisions(revision_stream(spark, source, max_files_per_trigger))
-    return _run(updates, handler, checkpoint, trigger_once)
+    query = _run(updates, handler, checkpoint, trigger_once)
+    if trigger_once:
+        store_feeds()
+    return query
 
 
 def stream_panel_with_revisions(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

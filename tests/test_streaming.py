@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from geopanel.plans.panel import build_panel
 from geopanel.plans.revisions import panel_with_revisions
 from geopanel.streaming.revisions import (keep_latest_revisions, keep_panel_with_revisions, read_latest_revisions,
                                           read_revised_panel)
@@ -94,3 +95,18 @@ def test_withdrawn_correction_removes_its_location(spark, data_dir, tmp_path):
     later.to_parquet(landing / "b.parquet", coerce_timestamps="us")
     keep_panel_with_revisions(spark, folder, *paths, revisions_source=str(landing))
     assert read_revised_panel(spark, paths[0]).where(here).count() == 0
+
+
+def test_each_location_is_stored_once_at_the_start(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    panel, state, ckpt = str(tmp_path / "panel"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    keep_panel_with_revisions(spark, folder, panel, state, ckpt)
+    assert spark.read.parquet(panel).count() == panel_with_revisions(spark, folder).count()
+
+
+def test_panel_without_any_correction(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    landing = str(tmp_path / "landing")
+    read_revisions(spark, folder).limit(0).write.parquet(landing)
+    keep_panel_with_revisions(spark, folder, *[str(tmp_path / x) for x in ("panel", "state", "ckpt")], revisions_source=landing)
+    assert _rows(read_revised_panel(spark, str(tmp_path / "panel"))) == _rows(build_panel(spark, folder))
