@@ -153,15 +153,45 @@ def renewal(dates: np.ndarray, new: np.ndarray, weights: np.ndarray, span: int =
     return last_days(filled), last_days(pressure)
 
 
-def moving_median(day: np.ndarray, values: np.ndarray, reach: int, step: int = 1) -> np.ndarray:
-    """For each of the ascending days, the median over rows at most ``reach`` days away, and a multiple of ``step`` days."""
+def moving_median(day: np.ndarray, values: np.ndarray, reach: int, step: int = 1, wanted: np.ndarray | None = None) -> np.ndarray:
+    """For each of the ascending days, the median over rows at most ``reach`` days away, and a multiple of ``step`` days.
+
+    ``values`` may hold many series, one a row, that share the days; NaN stands where a series has no row.
+    Only ``wanted`` places are computed (default: all with a row), the others give NaN.
+    """
     low, high = np.searchsorted(day, day - reach, "left"), np.searchsorted(day, day + reach, "right")
     at = low[:, None] + np.arange((high - low).max(initial=1))
     inside = at < high[:, None]
     at = np.minimum(at, len(day) - 1)
     inside &= (day[at] - day[:, None]) % step == 0
-    ordered, n, row = np.sort(np.where(inside, values[at], np.inf), 1), inside.sum(1), np.arange(len(day))
-    return (ordered[row, (n - 1) // 2] + ordered[row, n // 2]) / 2
+    inner = np.argsort(~inside, 1, kind="stable")[:, :inside.sum(1).max(initial=1)]
+    at, inside = np.take_along_axis(at, inner, 1), np.take_along_axis(inside, inner, 1)
+    out = np.full(values.shape, np.nan)
+    places = np.nonzero(~np.isnan(values) if wanted is None else wanted)
+    around = values[(*[k[:, None] for k in places[:-1]], at[places[-1]])]
+    around[~inside[places[-1]]] = np.nan
+    around.sort(1)
+    n, row = (~np.isnan(around)).sum(1), np.arange(len(around))
+    out[places] = (around[row, (n - 1) // 2] + around[row, np.minimum(n // 2, around.shape[1] - 1)]) / 2
+    return out
+
+
+def side_by_side(series: np.ndarray, day: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days that any series has, and a table of all series with a column for each of them (NaN: no row).
+
+    A day that a series has several times gets several columns.
+    """
+    order = np.lexsort((day, series))
+    series, day, values = series[order], day[order].astype(np.int64), values[order]
+    at = np.arange(len(day))
+    first = np.ones(len(day), bool)
+    first[1:] = (series[1:] != series[:-1]) | (day[1:] != day[:-1])
+    nth = at - np.maximum.accumulate(np.where(first, at, 0))
+    most = nth.max(initial=0) + 1
+    slots, column = np.unique(day * most + nth, return_inverse=True)
+    table = np.full((series.max(initial=-1) + 1, len(slots)), np.nan)
+    table[series, column] = values
+    return slots // most, table
 
 
 def warped_distances(a: np.ndarray, b: np.ndarray, reach: int) -> np.ndarray:

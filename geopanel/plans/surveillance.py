@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel import MEASURES
 from geopanel.functions.columns import ratio
-from geopanel.operators.curves import moving_median
+from geopanel.operators.curves import moving_median, side_by_side
 from geopanel.plans.panel import build_panel
 from geopanel.sources.sinks import staged
 
 LOCATION = ["sub_area", "area", "lat", "long"]
 NEW = {"n_cases": "new_cases", "n_deaths": "new_deaths", "n_recovered": "new_recovered"}
+#: Locations whose medians are taken together; more of them need more memory and are no faster.
+SIDE_BY_SIDE = 32
 
 
 def _weekly_growth(panel: DataFrame) -> DataFrame:
@@ -58,6 +62,28 @@ def weekly_bulletin(spark: SparkSession, folder: str) -> DataFrame:
                                             F.format_number("new_cases", 0).alias("cases_label"))
 
 
+def _odd_days(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The days of each location's ``days (date, n_cases_per_day)`` that are far from what is expected."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SIDE_BY_SIDE):
+            part = batch.slice(start, SIDE_BY_SIDE)
+            rows = part.column("days").flatten()
+            series = np.repeat(np.arange(part.num_rows), part.column("days").value_lengths().to_numpy())
+            day, new = side_by_side(series, rows.field("date").cast(pa.int32()).to_numpy(),
+                                    rows.field("n_cases_per_day").to_numpy(zero_copy_only=False))
+            level = moving_median(day, new, 10)
+            expected = level + moving_median(day, new - level, 28, step=7)
+            rest = new - expected
+            # The spread is at least 1, so only days beyond that many can be odd.
+            spread = np.maximum(1.4826 * moving_median(day, np.abs(rest), 28, wanted=np.abs(rest) > threshold), 1)
+            odd = np.nonzero(np.abs(rest) > threshold * spread + 1e-9)
+            kind = np.where(new[odd] < 0, "correction", np.where(rest[odd] > 0, "backlog", "shortfall"))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(c).take(pa.array(odd[0])) for c in LOCATION] + [pa.array(day[odd[1]].astype(np.int32)).cast(pa.date32()),
+                 pa.array(new[odd]), pa.array(expected[odd]), pa.array((rest / spread)[odd]), pa.array(kind.tolist(), pa.string())],
+                [*LOCATION, "date", "n_cases_per_day", "expected", "score", "kind"])
+
+
 def reporting_anomalies(spark: SparkSession, folder: str, threshold: float = 6.0) -> DataFrame:
     """Days on which a location's new cases are far from its level and weekday pattern.
 
@@ -65,18 +91,9 @@ def reporting_anomalies(spark: SparkSession, folder: str, threshold: float = 6.0
     single odd days don't move them and plain weekend dips are expected.  A day counts
     when it is more than ``threshold`` spreads away: as a ``correction`` if new cases
     are negative, a ``backlog`` if there are too many, otherwise a ``shortfall``.
+    Each location is one row with all its days, so many are compared at once.
     """
-    def odd_days(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("date")
-        day = pd.to_datetime(rows.date).to_numpy().astype("datetime64[D]").astype(int)
-        new = rows.n_cases_per_day.to_numpy(float)
-        level = moving_median(day, new, 10)
-        expected = level + moving_median(day, new - level, 28, step=7)
-        rest = new - expected
-        spread = np.maximum(1.4826 * moving_median(day, np.abs(rest), 28), 1)
-        kind = np.where(new < 0, "correction", np.where(rest > 0, "backlog", "shortfall"))
-        return rows.assign(expected=expected, score=rest / spread, kind=kind)[np.abs(rest) > threshold * spread + 1e-9]
-
-    return build_panel(spark, folder).select(*LOCATION, "date", "n_cases_per_day").groupBy(*LOCATION).applyInPandas(
-        odd_days, "sub_area string, area string, lat double, long double, date date, n_cases_per_day double,"
-                  " expected double, score double, kind string")
+    days = build_panel(spark, folder).groupBy(*LOCATION).agg(F.collect_list(F.struct("date", "n_cases_per_day")).alias("days"))
+    return days.mapInArrow(
+        lambda batches: _odd_days(batches, threshold), "sub_area string, area string, lat double, long double, date date,"
+        " n_cases_per_day double, expected double, score double, kind string")

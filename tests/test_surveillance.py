@@ -6,7 +6,7 @@ import statistics
 import numpy as np
 from pyspark.sql import functions as F
 
-from geopanel.operators.curves import moving_median
+from geopanel.operators.curves import moving_median, side_by_side
 from geopanel.operators.revisions import count_versions, revision_rows
 from geopanel.plans.revisions import apply_count_revisions, count_history
 
@@ -46,3 +46,15 @@ def test_moving_medians():
     for reach, step in ((10, 1), (28, 7), (0, 1)):
         plain = [statistics.median(v for e, v in zip(day, values) if abs(e - d) <= reach and (e - d) % step == 0) for d in day]
         assert np.allclose(moving_median(day, values, reach, step), plain)
+
+
+def test_medians_of_many_series_at_once():
+    """Each series lacks other days, and one has a day twice."""
+    rng = np.random.default_rng(5)
+    alone = [np.sort(rng.choice(90, n, replace=False)) for n in (1, 40, 70, 90)] + [np.array([3, 4, 4, 11])]
+    values = [rng.normal(0, 5, len(day)) for day in alone]
+    days, table = side_by_side(np.repeat(np.arange(5), [len(d) for d in alone]), np.concatenate(alone), np.concatenate(values))
+    for reach, step in ((10, 1), (28, 7)):
+        together = moving_median(days, table, reach, step)
+        for k, (day, own) in enumerate(zip(alone, values)):
+            assert np.array_equal(together[k][~np.isnan(table[k])], moving_median(day, own, reach, step))
