@@ -11,7 +11,7 @@ from geopanel.operators.ranking import top_k
 from geopanel.operators.rollup import keep_active_groups, latest_per_group, sum_measures
 from geopanel.operators.series import interpolate_series
 from geopanel.plans.panel import build_panel
-from geopanel.plans.rollups import area_daily_totals_of
+from geopanel.plans.rollups import area_daily_totals
 
 
 def eligible_latest(daily: DataFrame, exclude: str = "Others") -> DataFrame:
@@ -39,13 +39,13 @@ def top_areas_by_cases_of(daily: DataFrame, k: int = 6, exclude: str = "Others")
 def top_areas_by_new_cases(spark: SparkSession, folder: str, k: int = 6,
                            exclude: str = "Others") -> DataFrame:
     """The k areas with the most new cases on their own latest date."""
-    return top_areas_by_new_cases_of(area_daily_totals_of(build_panel(spark, folder)), k, exclude)
+    return top_areas_by_new_cases_of(area_daily_totals(spark, folder), k, exclude)
 
 
 def top_areas_by_cases(spark: SparkSession, folder: str, k: int = 6,
                        exclude: str = "Others") -> DataFrame:
     """The k areas with the most cumulative cases on their own latest date."""
-    return top_areas_by_cases_of(area_daily_totals_of(build_panel(spark, folder)), k, exclude)
+    return top_areas_by_cases_of(area_daily_totals(spark, folder), k, exclude)
 
 
 def _members(daily: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _members(daily: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def new_cases_top_areas(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Full daily new-case series of the areas chosen by top_areas_by_new_cases."""
-    daily = area_daily_totals_of(build_panel(spark, folder))
+    daily = area_daily_totals(spark, folder)
     return _members(daily, top_areas_by_new_cases_of(daily, k)).select(
         "area", "date", "n_cases_per_day")
 
@@ -71,7 +71,7 @@ def outcome_trajectories_of(daily: DataFrame, k: int = 6, carried: tuple[str, ..
 
 def outcome_trajectories(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Cases, recovery and mortality fractions per date for the top areas by cases."""
-    return outcome_trajectories_of(area_daily_totals_of(build_panel(spark, folder)), k)
+    return outcome_trajectories_of(area_daily_totals(spark, folder), k)
 
 
 def outcome_frames(spark: SparkSession, folder: str, steps_per_day: int = 4, k: int = 6,

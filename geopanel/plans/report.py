@@ -48,7 +48,8 @@ def publish_report(spark: SparkSession, folder: str, out: str | None = None) ->
     """The points of every chart on the delivered counts (``value``) and on the corrected ones (``revised_value``).
 
     Both panels are stored first, as ``panel`` and ``revised_panel`` below
-    ``out``, and every chart starts from them.  The points are stored as
+    ``out``, and every chart starts from them.  Their totals by area and date are
+    stored beside them, since most charts need those.  The points are stored as
     ``charts/chart=NAME``.  A rerun replaces all of it.  Without ``out`` the
     tables go to a new folder below the checkpoint folder.  A point found on one
     side only is NULL on the other; rankings are made anew on each side.
@@ -56,9 +57,10 @@ def publish_report(spark: SparkSession, folder: str, out: str | None = None) ->
     out = (out or scratch_path(spark, "report")).rstrip("/")
     sides = []
     for name, build, value in (("panel", build_panel, "value"), ("revised_panel", panel_with_revisions, "revised_value")):
-        path = f"{out}/{name}"
+        path, totals = f"{out}/{name}", f"{out}/{name}_totals"
         write_table(build(spark, folder), path)
-        sides.append(chart_points(spark, StoredPanel(path)).select(*POINT, F.lit(value).alias("side"), "value"))
+        write_table(rollups.area_daily_totals(spark, StoredPanel(path)), totals)
+        sides.append(chart_points(spark, StoredPanel(path, totals)).select(*POINT, F.lit(value).alias("side"), "value"))
     points = sides[0].unionByName(sides[1]).groupBy(*POINT).agg(
         *[F.max(F.when(F.col("side") == v, F.col("value"))).alias(v) for v in ("value", "revised_value")])
     charts = f"{out}/charts"

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions.columns import ratio
-from geopanel.operators.cells import collapse_rows
-from geopanel.operators.panel import panel_of_counts, recode_labels
+from geopanel.operators.cells import collapse_rows, count_value, location_rows
+from geopanel.operators.panel import first_day, panel_of_counts, recode_labels
 from geopanel.operators.revisions import (CELL, apply_revisions, asked_cells, beside_days, count_versions, lag_days,
                                           latest_revisions, revised_day_counts, revision_rows, slot_cells,
                                           unknown_locations, with_feed_values)
@@ -53,8 +53,12 @@ def count_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_with_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The panel rebuilt from the revised counts: rates and totals use revised numbers."""
-    counts = revised_day_counts(read_feeds(spark, folder), current_revisions(spark, folder))
-    return panel_of_counts(counts, read_aliases(spark, folder))
+    feeds, winners = read_feeds(spark, folder), current_revisions(spark, folder)
+    # A correction never takes a count away, so the first day is that of the feed or of a correction.
+    rows, dates = location_rows({"confirmed": feeds["confirmed"]})
+    corrected = winners.where("measure = 'confirmed' AND value IS NOT NULL").select(F.min("date")).scalar()
+    origin = F.least(first_day(rows, dates, count_value, ("confirmed",)), corrected)
+    return panel_of_counts(revised_day_counts(feeds, winners), read_aliases(spark, folder), origin)
 
 
 def revision_impact_by_area(spark: SparkSession, folder: str) -> DataFrame:

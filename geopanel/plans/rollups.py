@@ -9,7 +9,7 @@ from geopanel import PANEL_MEASURES
 from geopanel.operators.rollup import (focus_bucket, keep_active_groups, latest_per_group,
                                        measure_extents, step_intervals, sum_measures)
 from geopanel.functions.columns import sum0
-from geopanel.plans.panel import build_panel
+from geopanel.plans.panel import StoredPanel, build_panel
 
 
 def area_daily_totals_of(panel: DataFrame) -> DataFrame:
@@ -19,6 +19,8 @@ def area_daily_totals_of(panel: DataFrame) -> DataFrame:
 
 def area_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Area-by-date totals of all six panel measures, the shared roll-up."""
+    if isinstance(folder, StoredPanel) and folder.totals:
+        return spark.read.parquet(folder.totals).select("area", "date", *PANEL_MEASURES)
     return area_daily_totals_of(build_panel(spark, folder))
 
 

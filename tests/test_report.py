@@ -3,7 +3,8 @@
 import datetime as dt
 
 from geopanel.jobs import main
-from geopanel.plans import rates, spatial
+from geopanel.plans import rankings, rates, rollups, spatial
+from geopanel.plans.panel import StoredPanel
 from geopanel.plans.revisions import panel_with_revisions
 
 HEADER = "Province/State,Country/Region,Lat,Long,1/1/24,1/2/24,1/3/24"
@@ -43,3 +44,25 @@ def test_report_from_csv_has_both_sides(spark, tmp_path):
                     if c == "both_mortality_recovered" and m == "percent_deaths"}
     assert {r.date for r in spatial.dispersion_projection(spark, str(tables)).collect()} <= {
         d for c, _, d, _ in points if c == "com_proj"}
+
+
+def test_analyses_of_areas_read_stored_totals(spark, tmp_path):
+    totals = str(tmp_path / "totals")
+    daily = [("A", dt.date(2024, 1, k), 5 * k, 0, 0, 5.0, 0.0, 0.0) for k in (1, 2)]
+    spark.createDataFrame(daily, "area string, date date, n_cases bigint, n_deaths bigint, n_recovered bigint, n_cases_per_day double,"
+                          " n_deaths_per_day double, n_recovered_per_day double").write.parquet(totals)
+    panel = StoredPanel(str(tmp_path / "not-read"), totals)
+    assert [tuple(r) for r in rankings.top_areas_by_cases(spark, panel).collect()] == [("A", dt.date(2024, 1, 2), 10, 1)]
+    assert rollups.cumulative_by_area(spark, panel).count() == 2
+
+
+def test_days_count_from_the_earliest_corrected_count(spark, data_dir, tmp_path):
+    for table in ("confirmed_feed", "deaths_feed", "recovered_feed", "area_aliases"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir}/sf0.001/{table}.parquet")
+    # Two corrections made up for the test; the earlier day's has no value, so no row comes from it.
+    rows = [(k, dt.datetime(2024, 2, 1), "confirmed", None, "Made-up place", 1.0, 2.0, dt.date(2000 + k, 1, 1), value)
+            for k, value in ((0, None), (1, 3))]
+    spark.createDataFrame(rows, "revision_id bigint, fetched_at timestamp, measure string, province_state string, country_region string,"
+                          " lat double, long double, report_date date, value bigint").write.parquet(str(tmp_path / "count_revisions.parquet"))
+    first = panel_with_revisions(spark, str(tmp_path)).orderBy("date").first()
+    assert (first.date, first.day, first.n_cases) == (dt.date(2001, 1, 1), 0, 3)
