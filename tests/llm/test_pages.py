@@ -68,6 +68,19 @@ def test_runs_are_counted_over_all_shards_of_a_host(spark):
         assert len(found) == len(rows) and {r.page_id: r.text for r in found} == want
 
 
+def test_runs_beside_marked_articles_count(spark):
+    notice = "this site uses small files to remember what you like best"
+    licence = "this text may be shared by anyone who names its author and source"
+    rows = [(k, f"http://h.org/{k}", f"<p>{notice}</p><article><p>story {k}</p><p>{licence}</p></article>") for k in range(5)]
+    rows += [(10, "http://h.org/old", f"<p>{notice}</p><p>an old page</p><p>{licence}</p>"),
+             (11, "http://other.org/", f"<p>{notice}</p>")]
+    want = {k: f"story {k}\n{licence}" for k in range(5)} | {10: f"an old page\n{licence}", 11: notice}
+    for shard_pages in (1, 1000):
+        found = html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"),
+                                       shard_pages=shard_pages).collect()
+        assert len(found) == len(rows) and {r.page_id: r.text for r in found} == want
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Insults and texts are made up for the test."""
     rng = np.random.default_rng(3)
